@@ -29,16 +29,24 @@ def is_number(col: Column) -> Column:
     return null_if_token(col).rlike(NUMBER_PATTERN)
 
 
+# The white space the number pattern allows around a number.
+_OUTER_SPACE = " \t\n\r\f\u000b"
+
+
 def number_text(col: Column) -> Column:
     """The field without outer spaces when it has the number form, else null."""
-    return F.when(is_number(col), F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return F.when(is_number(col), F.btrim(col, F.lit(_OUTER_SPACE)))
 
 
 def count_from_text(text: Column) -> Column:
-    """Number text as bigint when it is whole and fits 64 bits, else null."""
+    """Number text as bigint when it is whole and fits 64 bits, else null.
+
+    Plain integers take the bigint parse; only forms such as ``1e3`` or
+    ``120.0`` go through the exact decimal parse.
+    """
     exact = text.try_cast(_EXACT)
     whole = (exact == F.floor(exact)) & exact.between(_LONG_MIN, _LONG_MAX)
-    return F.when(whole, exact.cast("bigint"))
+    return F.coalesce(text.try_cast("bigint"), F.when(whole, exact.cast("bigint")))
 
 
 def cost_from_text(text: Column) -> Column:
@@ -48,10 +56,15 @@ def cost_from_text(text: Column) -> Column:
 
 
 def greater_from_text(left: Column, right: Column) -> Column:
-    """True when both are number text and ``left`` is larger (exact, else as doubles)."""
+    """True when both are number text and ``left`` is larger.
+
+    Plain integers compare as bigint; other number text compares exactly as
+    decimals, or as doubles beyond 38 digits.
+    """
+    whole = left.try_cast("bigint") > right.try_cast("bigint")
     exact = left.try_cast(_EXACT) > right.try_cast(_EXACT)
     approx = left.try_cast("double") > right.try_cast("double")
-    return F.coalesce(exact, approx, F.lit(False))
+    return F.coalesce(whole, exact, approx, F.lit(False))
 
 
 def count_value(col: Column) -> Column:

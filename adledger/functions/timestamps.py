@@ -40,9 +40,12 @@ def _int(col: Column) -> Column:
     return col.try_cast("int")
 
 
+_OUTER_SPACE = " \t\n\r\f\u000b"
+
+
 def time_text(col: Column) -> Column:
     """Event time text without outer spaces; null for null tokens."""
-    return F.regexp_replace(null_if_token(col), r"^\s+|\s+$", "")
+    return F.btrim(null_if_token(col), F.lit(_OUTER_SPACE))
 
 
 def time_form(s: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from adledger.schema import QUARANTINE_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 
-# CSV options that keep values exactly: no trimming, quotes doubled, null as an empty field.
+# CSV options that keep values exactly: no trimming, quotes doubled, null as an empty
+# field; an empty string is written as "" and so reads back as empty, not null.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -16,10 +17,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Write quarantined lines as headed CSV, replacing the previous quarantine.
 
@@ -34,13 +37,19 @@ def read_quarantine(spark: SparkSession, path: str, columns: list[str] | None =
     """Read a written quarantine back, every column as text."""
     names = columns or QUARANTINE_COLUMNS
     schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
-    return (
+    # The reader would map a quoted empty field to the null text too; read it as a
+    # marker instead and turn the marker back into the empty string.
+    raw = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return raw.select(
+        *[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in names]
+    )
 
 
 def write_report(report: DataFrame, path: str) -> None:
