@@ -12,17 +12,25 @@ from adledger.functions.timestamps import utc_date, utc_iso_text
 from adledger.schema import REPORT_COLUMNS
 
 
-def load_counts(tagged: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:
+def flag_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Winners with ``_stored`` true when their id is already in the dataset, else null.
+
+    One join on ``event_id`` reading only that column of the dataset; both the
+    report counts and the rows to append come from its result.
+    """
+    stored_ids = stored.select("event_id").withColumn("_stored", F.lit(True))
+    return winners.join(stored_ids, "event_id", "left")
+
+
+def load_counts(tagged: DataFrame, flagged: DataFrame, stored: DataFrame) -> DataFrame:
     """Every count and total of a load's report, computed in one Spark job.
 
-    ``tagged`` are the load's distinct landed lines, ``winners`` its
-    deduplicated valid events (typed, before the stored-id test) and ``stored``
-    the dataset before the load.  The three inputs are unioned into one narrow
+    ``tagged`` are the load's distinct landed lines, ``flagged`` its
+    deduplicated valid events marked by :func:`flag_stored`, and ``stored`` the
+    dataset before the load.  The three inputs are unioned into one narrow
     stream of small rows and reduced by a single global aggregate, so the stored
-    dataset is scanned once (five columns) and the batch once.
+    dataset's measures are scanned once and the batch once.
     """
-    stored_ids = stored.select("event_id").withColumn("_stored", F.lit(True))
-    flagged = winners.join(stored_ids, "event_id", "left")
     lines = tagged.select(
         F.lit("line").alias("_kind"),
         (F.col("rejection_reason") == "").alias("_valid"),

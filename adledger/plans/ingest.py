@@ -21,10 +21,10 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.operators.dedup import first_valid
-from adledger.operators.merge import new_events
-from adledger.operators.quality import load_counts, report_from_counts
+from adledger.operators.quality import flag_stored, load_counts, report_from_counts
 from adledger.operators.typing import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
 from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
@@ -49,20 +49,31 @@ class LoadRun:
     paths: LoadPaths
     tagged: DataFrame
     winners: DataFrame
+    flagged: DataFrame | None = None
 
     def write_quarantine(self) -> None:
         write_quarantine(quarantine_rows(self.tagged), self.paths.quarantine)
 
+    def _stored(self) -> DataFrame:
+        return read_dataset_or_empty(self.spark, self.paths.dataset)
+
+    def _flagged(self) -> DataFrame:
+        # Winners joined once with the stored ids; counts and the append share it.
+        if self.flagged is None:
+            self.flagged = flag_stored(self.winners, self._stored()).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+        return self.flagged
+
     def counts(self) -> dict:
         """The report's counts over the dataset as it stands now (one job)."""
-        stored = read_dataset_or_empty(self.spark, self.paths.dataset)
-        row = load_counts(self.tagged, self.winners, stored).collect()[0]
+        row = load_counts(self.tagged, self._flagged(), self._stored()).collect()[0]
         return row.asDict()
 
     def inserted_events(self) -> DataFrame:
         """Winners whose id is not stored yet, as processed dataset rows."""
-        stored = read_dataset_or_empty(self.spark, self.paths.dataset)
-        return new_events(self.winners, stored).select(*EVENT_COLUMNS)
+        fresh = self._flagged().filter(F.col("_stored").isNull())
+        return fresh.select(*EVENT_COLUMNS)
 
     def append(self) -> None:
         append_events(self.inserted_events(), self.paths.dataset)
@@ -73,7 +84,8 @@ class LoadRun:
 
     def release(self) -> None:
         self.tagged.unpersist()
-        self.winners.unpersist()
+        if self.flagged is not None:
+            self.flagged.unpersist()
 
 
 _COUNTS_SCHEMA = (
@@ -85,11 +97,9 @@ _COUNTS_SCHEMA = (
 
 
 def prepare_load(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> LoadRun:
-    """Tag the landed lines and pick the winners, caching both for the load's steps."""
+    """Tag the landed lines and define the winners; the tagged lines are cached for the load."""
     tagged = tag_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = processed_events(
-        first_valid(valid_lines(tagged)), keep=("batch_id", "line_no")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = processed_events(first_valid(valid_lines(tagged)), keep=("batch_id", "line_no"))
     return LoadRun(spark, paths, tagged, winners)
 
 
