@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.timestamps import utc_date
 from adledger.schema import EVENT_COLUMNS
 
 COMPARED_FIELDS = [
@@ -66,6 +67,27 @@ def stored_conflicts(winners: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def late_inserts(inserted: DataFrame, batches: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per landed file: events it inserts, how many are late, and the largest lag.
+
+    An event is late when its UTC event date lies more than ``late_after_days``
+    days before the UTC date its file was received.  ``inserted`` carries the
+    winning line's ``batch_id``.
+    """
+
+    files = batches.select("batch_id", "exporter", utc_date(F.col("received_at")).alias("_received"))
+    lag = F.datediff(F.col("_received"), F.col("event_date"))
+    return (
+        inserted.join(files, "batch_id")
+        .groupBy("batch_id", "exporter")
+        .agg(
+            F.count(F.lit(1)).alias("inserted"),
+            F.count_if(lag > late_after_days).alias("late"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        )
+    )
+
+
 def partitions_touched(inserted: DataFrame, stored: DataFrame) -> DataFrame:
     """Dates receiving inserted events, with rows inserted and rows already stored."""
     added = inserted.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_inserted"))

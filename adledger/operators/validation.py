@@ -134,6 +134,22 @@ def rejection_reason_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_file(tagged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Quarantined lines per landed file, its exporter and reason text.
+
+    Tells operators which exporter sends which kind of bad data.  The per-file
+    metadata joins after the aggregate, on a table of one row per file and reason.
+    """
+    counts = (
+        rejected_lines(tagged)
+        .groupBy("batch_id", "rejection_reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    return counts.join(batches.select("batch_id", "exporter"), "batch_id").select(
+        "batch_id", "exporter", "rejection_reason", "lines"
+    )
+
+
 def _strict_flags(typed: DataFrame) -> list[Column]:
     """One boolean per strict check, in :data:`STRICT_CHECKS` order."""
     imp, clk, cst = F.col("impressions_value"), F.col("clicks_value"), F.col("cost_value")

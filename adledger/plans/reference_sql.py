@@ -353,3 +353,25 @@ SELECT * FROM (VALUES
         nt_id=_nt("event_id")
     )
 )
+
+DAILY_ENTITY_METRICS_SQL = """SELECT entity_id, source, event_date,
+  SUM(impressions)::BIGINT AS total_impressions, SUM(clicks)::BIGINT AS total_clicks,
+  ROUND(SUM(cost::VARCHAR::DECIMAL(38,18)), 2)::DOUBLE AS total_cost,
+  CASE WHEN SUM(impressions) = 0 THEN 0.0 ELSE SUM(clicks)::DOUBLE / SUM(impressions)::DOUBLE END AS ctr,
+  CASE WHEN SUM(clicks) = 0 THEN 0.0 ELSE SUM(cost::VARCHAR::DECIMAL(38,18))::DOUBLE / SUM(clicks)::DOUBLE END AS cpc
+FROM stored_events GROUP BY entity_id, source, event_date"""
+
+QUARANTINE_BY_FILE_SQL = (
+    _with(_FIELD_LINES, _TAGGED)
+    + """SELECT t.batch_id, b.exporter, t.rejection_reason, COUNT(*)::BIGINT AS lines
+FROM tagged t JOIN batches b USING (batch_id)
+WHERE t.rejection_reason <> '' GROUP BY t.batch_id, b.exporter, t.rejection_reason"""
+)
+
+LATE_EVENTS_SQL = (
+    _with(_FIELD_LINES, _TAGGED, _WINNERS)
+    + """SELECT f.batch_id, b.exporter, COUNT(*)::BIGINT AS inserted,
+  COUNT(*) FILTER (WHERE CAST(timezone('UTC', b.received_at) AS DATE) - f.event_date > 1)::BIGINT AS late,
+  MAX(CAST(timezone('UTC', b.received_at) AS DATE) - f.event_date)::INTEGER AS max_lag_days
+FROM fresh f JOIN batches b USING (batch_id) GROUP BY f.batch_id, b.exporter"""
+)

@@ -150,6 +150,13 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_text(read_table(spark, tables_dir, "export_lines"))
 
 
+def quarantine_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per landed parsed file, exporter and reason."""
+    return validation.rejections_by_file(
+        _tagged_fields(spark, tables_dir), read_table(spark, tables_dir, "batches")
+    )
+
+
 def text_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of CSV text files, raw line and reasons (malformed last)."""
     tagged = validation.tag_lines(_landed_text(spark, tables_dir))
@@ -188,6 +195,12 @@ def partitions_touched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.partitions_touched(merge.new_events(_winners(spark, tables_dir), stored), stored)
 
 
+def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: new events, late ones (over a day before receipt) and the largest lag."""
+    fresh = merge.new_events(_winners(spark, tables_dir), _stored(spark, tables_dir))
+    return merge.late_inserts(fresh, read_table(spark, tables_dir, "batches"))
+
+
 def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the load, then the merged dataset with an ``inserted`` flag per row.
 
@@ -325,6 +338,11 @@ def entity_metrics_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.entity_metrics(_stored(spark, tables_dir), source=FILTER_SOURCE)
 
 
+def daily_entity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign and channel metrics per UTC event date."""
+    return metrics.daily_entity_metrics(_stored(spark, tables_dir))
+
+
 def entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of one campaign on one channel, filters pushed into the scan."""
     return metrics.entity_metrics(

@@ -34,6 +34,9 @@ PAIRS = {
     "ingest_then_top_entities": ref.TOP_AFTER_INGEST_SQL,
     "serve_entity_requests": ref.SERVE_REQUESTS_SQL,
     "validation_counts": ref.VALIDATION_COUNTS_SQL,
+    "daily_entity_metrics": ref.DAILY_ENTITY_METRICS_SQL,
+    "quarantine_by_file": ref.QUARANTINE_BY_FILE_SQL,
+    "late_events": ref.LATE_EVENTS_SQL,
 }
 
 
