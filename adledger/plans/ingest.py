@@ -50,6 +50,7 @@ class LoadRun:
     tagged: DataFrame
     winners: DataFrame
     flagged: DataFrame | None = None
+    owns_tagged: bool = True
 
     def write_quarantine(self) -> None:
         write_quarantine(quarantine_rows(self.tagged), self.paths.quarantine)
@@ -83,7 +84,8 @@ class LoadRun:
         return report_from_counts(counts_frame)
 
     def release(self) -> None:
-        self.tagged.unpersist()
+        if self.owns_tagged:
+            self.tagged.unpersist()
         if self.flagged is not None:
             self.flagged.unpersist()
 
@@ -99,19 +101,19 @@ _COUNTS_SCHEMA = (
 def prepare_load(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> LoadRun:
     """Tag the landed lines and define the winners; the tagged lines are cached for the load."""
     tagged = tag_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = processed_events(first_valid(valid_lines(tagged)), keep=("batch_id", "line_no"))
-    return LoadRun(spark, paths, tagged, winners)
+    return prepare_tagged(spark, tagged, paths, owns_tagged=True)
 
 
-def run_load(
-    spark: SparkSession, lines: DataFrame, paths: LoadPaths, allow_empty: bool = False
-) -> dict:
-    """Run one complete load of ``lines`` and return its quality report as a dict.
+def prepare_tagged(
+    spark: SparkSession, tagged: DataFrame, paths: LoadPaths, owns_tagged: bool = False
+) -> LoadRun:
+    """A load of lines that are already tagged (for example one file of a cached batch)."""
+    winners = processed_events(first_valid(valid_lines(tagged)), keep=("batch_id", "line_no"))
+    return LoadRun(spark, paths, tagged, winners, owns_tagged=owns_tagged)
 
-    An empty merged dataset fails with ``No valid events to write`` unless
-    ``allow_empty`` (a replay may start with files that carry no valid line).
-    """
-    run = prepare_load(spark, lines, paths)
+
+def finish_load(run: LoadRun, allow_empty: bool = False) -> dict:
+    """Quarantine, counts, the empty-dataset check, append and report of a prepared load."""
     try:
         run.write_quarantine()
         counts = run.counts()
@@ -121,12 +123,23 @@ def run_load(
         if counts["records_inserted"] > 0:
             run.append()
         report = run.report(counts)
-        write_report(report, paths.report)
+        write_report(report, run.paths.report)
         return report.collect()[0].asDict()
     finally:
         run.release()
 
 
+def run_load(
+    spark: SparkSession, lines: DataFrame, paths: LoadPaths, allow_empty: bool = False
+) -> dict:
+    """Run one complete load of ``lines`` and return its quality report as a dict.
+
+    An empty merged dataset fails with ``No valid events to write`` unless
+    ``allow_empty`` (a replay may start with files that carry no valid line).
+    """
+    return finish_load(prepare_load(spark, lines, paths), allow_empty)
+
+
 def ingest(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> DataFrame:
     """Load ``lines`` into the dataset and return the merged dataset read back from disk."""
     run_load(spark, lines, paths)
