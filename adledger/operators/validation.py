@@ -181,6 +181,30 @@ def validation_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def validate_events(lines: DataFrame) -> None:
+    """Raise ``ValueError`` with the first failing strict check over the whole frame.
+
+    Missing required columns fail first (sorted names), then the checks in
+    :data:`STRICT_CHECKS` order.  All checks are counted in one aggregate job;
+    repeated ids and an empty frame pass.
+    """
+    from adledger.schema import REQUIRED_COLUMNS
+
+    missing = sorted(set(REQUIRED_COLUMNS) - set(lines.columns))
+    if missing:
+        raise ValueError(f"Missing required columns: {missing}")
+    typed = with_typed_values(lines)
+    row = typed.agg(
+        *[
+            F.count_if(F.coalesce(flag, F.lit(False))).alias(f"c{i}")
+            for i, flag in enumerate(_strict_flags(typed))
+        ]
+    ).first()
+    for i, message in enumerate(STRICT_CHECKS):
+        if row[f"c{i}"]:
+            raise ValueError(message)
+
+
 def strict_validation(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """First failing strict check per ``fields`` file, or null when it passes.
 

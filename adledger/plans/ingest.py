@@ -28,7 +28,12 @@ from adledger.operators.quality import flag_stored, load_counts, report_from_cou
 from adledger.operators.typing import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
 from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
-from adledger.sources.dataset import append_events, read_dataset, read_dataset_or_empty
+from adledger.sources.dataset import (
+    append_events,
+    read_dataset,
+    read_dataset_or_empty,
+    replace_dataset,
+)
 from adledger.sources.sinks import write_quarantine, write_report
 
 
@@ -112,15 +117,25 @@ def prepare_tagged(
     return LoadRun(spark, paths, tagged, winners, owns_tagged=owns_tagged)
 
 
-def finish_load(run: LoadRun, allow_empty: bool = False) -> dict:
-    """Quarantine, counts, the empty-dataset check, append and report of a prepared load."""
+def finish_load(run: LoadRun, allow_empty: bool = False, mode: str = "append") -> dict:
+    """Quarantine, counts, the empty-dataset check, dataset write and report of a prepared load.
+
+    ``mode="append"`` adds only the new events; ``mode="replace"`` rewrites the
+    whole merged dataset beside the old one and swaps it in (see
+    :func:`adledger.sources.dataset.replace_dataset`).
+    """
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
     try:
         run.write_quarantine()
         counts = run.counts()
         empty = counts["records_existing"] + counts["records_inserted"] == 0
         if empty and not allow_empty:
             raise NoValidEventsError()
-        if counts["records_inserted"] > 0:
+        if mode == "replace" and not empty:
+            merged = run._stored().unionByName(run.inserted_events())
+            replace_dataset(run.spark, merged, run.paths.dataset)
+        elif counts["records_inserted"] > 0:
             run.append()
         report = run.report(counts)
         write_report(report, run.paths.report)
@@ -130,14 +145,18 @@ def finish_load(run: LoadRun, allow_empty: bool = False) -> dict:
 
 
 def run_load(
-    spark: SparkSession, lines: DataFrame, paths: LoadPaths, allow_empty: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    paths: LoadPaths,
+    allow_empty: bool = False,
+    mode: str = "append",
 ) -> dict:
     """Run one complete load of ``lines`` and return its quality report as a dict.
 
     An empty merged dataset fails with ``No valid events to write`` unless
     ``allow_empty`` (a replay may start with files that carry no valid line).
     """
-    return finish_load(prepare_load(spark, lines, paths), allow_empty)
+    return finish_load(prepare_load(spark, lines, paths), allow_empty, mode)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> DataFrame:

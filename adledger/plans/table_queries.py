@@ -17,7 +17,7 @@ from adledger.functions.rates import safe_ratio
 from adledger.functions.timestamps import utc_date, with_event_time
 from adledger.operators import contract, dedup, merge, metrics, quality, validation
 from adledger.operators.typing import processed_events
-from adledger.plans.ingest import LoadPaths, ingest, prepare_load, report_frame, run_load
+from adledger.plans.ingest import LoadPaths, ingest, report_frame, run_load
 from adledger.plans.replay import replay_files
 from adledger.schema import EVENT_COLUMNS, LANDED_FIELDS, QUARANTINE_COLUMNS
 from adledger.session import new_run_folder
@@ -307,14 +307,7 @@ def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the whole dataset in place with the load's merged rows, then read it back."""
     paths = _paths(spark, "safe_replace", tables_dir)
-    run = prepare_load(spark, _landed_fields(spark, tables_dir), paths)
-    try:
-        run.write_quarantine()
-        stored = ds.read_dataset(spark, paths.dataset)
-        merged = stored.unionByName(run.inserted_events())
-        ds.replace_dataset(spark, merged, paths.dataset)
-    finally:
-        run.release()
+    run_load(spark, _landed_fields(spark, tables_dir), paths, mode="replace")
     return ds.read_dataset(spark, paths.dataset)
 
 

@@ -1,0 +1,75 @@
+"""Seeded synthetic raw events, generated in parallel.
+
+Each value is drawn from a hash of (seed, column, row id), so the same seed
+gives the same rows whatever the partitioning, and every executor generates
+its own slice of ``spark.range``.  The rows are valid raw events as text, in
+the nine contract columns, and can be written as CSV for a demo or a test.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adledger.schema import REQUIRED_COLUMNS
+
+# Channels and countries are drawn uniformly; event types with these weights.
+SOURCES = ["programmatic", "social", "search", "direct"]
+COUNTRIES = ["AT", "DE", "CH", "CZ", "IT", "SI"]
+EVENT_TYPES = [("view", 0.70), ("click", 0.25), ("conversion", 0.05)]
+ENTITIES = 50
+DAYS = 30
+START = "2025-01-01 00:00:00"
+
+_SCALE = float(2**53)
+
+
+def _uniform(seed: int, column: str) -> Column:
+    """A uniform draw in [0, 1) from the hash of (seed, column, row id)."""
+    bits = F.pmod(F.xxhash64(F.lit(seed), F.lit(column), F.col("id")), F.lit(2**53))
+    return bits.cast("double") / F.lit(_SCALE)
+
+
+def _pick(values: list[str], draw: Column) -> Column:
+    index = F.least(F.floor(draw * len(values)), F.lit(len(values) - 1)).cast("int") + 1
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index)
+
+
+def generate_events(spark: SparkSession, rows: int = 1000, seed: int = 42) -> DataFrame:
+    """``rows`` valid raw events as text columns, reproducible for a given seed."""
+    base = spark.range(rows)
+    impressions = F.floor(_uniform(seed, "impressions") * 1000).cast("bigint")
+    drawn = base.select(
+        "id",
+        impressions.alias("_imp"),
+        _uniform(seed, "clicks").alias("_u_clicks"),
+        _uniform(seed, "cost").alias("_u_cost"),
+        _uniform(seed, "type").alias("_u_type"),
+        _uniform(seed, "entity").alias("_u_entity"),
+        _uniform(seed, "source").alias("_u_source"),
+        _uniform(seed, "country").alias("_u_country"),
+        _uniform(seed, "time").alias("_u_time"),
+    )
+    clicks = F.floor(F.col("_u_clicks") * (F.col("_imp") + 1)).cast("bigint")
+    cost = F.round((F.col("_u_cost") * 25 * F.greatest(clicks, F.lit(1))).cast("decimal(20,6)"), 2)
+    view, click = EVENT_TYPES[0][1], EVENT_TYPES[0][1] + EVENT_TYPES[1][1]
+    event_type = (
+        F.when(F.col("_u_type") < view, F.lit(EVENT_TYPES[0][0]))
+        .when(F.col("_u_type") < click, F.lit(EVENT_TYPES[1][0]))
+        .otherwise(F.lit(EVENT_TYPES[2][0]))
+    )
+    seconds = F.floor(F.col("_u_time") * DAYS * 86400).cast("bigint")
+    moment = F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.lit(START))) + seconds)
+    return drawn.select(
+        F.format_string("evt_%06d", F.col("id")).alias("event_id"),
+        F.format_string("entity_%03d", (F.floor(F.col("_u_entity") * ENTITIES) + 1).cast("int")).alias(
+            "entity_id"
+        ),
+        _pick(SOURCES, F.col("_u_source")).alias("source"),
+        event_type.alias("event_type"),
+        _pick(COUNTRIES, F.col("_u_country")).alias("country"),
+        F.col("_imp").cast("string").alias("impressions"),
+        clicks.cast("string").alias("clicks"),
+        cost.cast("string").alias("cost"),
+        F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("event_timestamp"),
+    ).select(*REQUIRED_COLUMNS)

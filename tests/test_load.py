@@ -183,3 +183,51 @@ def test_load_ignores_partition_count(spark, scratch):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == 37
+
+
+def test_validate_events_raises_first_failure(spark):
+    from adledger.operators.validation import validate_events
+
+    good = [("evt_1", "entity_1", "search", "click", "US", "10", "2", "1.5", "2025-01-01T00:00:00")]
+    validate_events(landed(spark, good))
+    validate_events(landed(spark, []))
+    with pytest.raises(ValueError, match=r"^clicks must be <= impressions$"):
+        validate_events(landed(spark, [good[0][:6] + ("11",) + good[0][7:]]))
+    # Checks go column by column (numeric, then >= 0), so impressions fail before cost.
+    with pytest.raises(ValueError, match=r"^impressions must be >= 0$"):
+        validate_events(landed(spark, [good[0][:7] + ("x",) + good[0][8:], good[0][:5] + ("-1",) + good[0][6:]]))
+    with pytest.raises(ValueError, match=r"^cost must be numeric$"):
+        validate_events(landed(spark, [good[0][:7] + ("x",) + good[0][8:]]))
+    with pytest.raises(ValueError, match=r"Missing required columns: \['cost'\]"):
+        validate_events(landed(spark, good).drop("cost"))
+
+
+def test_replace_mode_rewrites_whole_dataset(spark, scratch):
+    paths = _paths(scratch)
+    run_load(spark, landed(spark, [("a", "e", "s", "t", "c", "1", "0", "1", "2025-01-01")]), paths)
+    report = run_load(
+        spark, landed(spark, [("b", "e", "s", "t", "c", "2", "0", "1", "2025-01-02")]), paths, mode="replace"
+    )
+    assert report["records_written"] == 2
+    assert sorted(r["event_id"] for r in read_dataset(spark, paths.dataset).collect()) == ["a", "b"]
+    previous = [p for p in __import__("pathlib").Path(scratch).iterdir() if p.name.startswith(".events-previous-")]
+    assert len(previous) == 1
+
+
+def test_generated_events_all_survive_a_load(spark, scratch):
+    from adledger.sources.generator import generate_events
+
+    raw = generate_events(spark, rows=20, seed=7)
+    again = generate_events(spark, rows=20, seed=7).repartition(3)
+    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, again.collect()))
+    lines = raw.select(
+        F.lit(1).cast("bigint").alias("batch_id"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit(dt.datetime(2025, 3, 1)).alias("received_at"),
+        *raw.columns,
+        F.lit(None).cast("string").alias("tracking_url"),
+        F.lit(False).alias("malformed"),
+        F.lit(None).cast("string").alias("line"),
+    )
+    report = run_load(spark, lines, _paths(scratch))
+    assert (report["records_read"], report["records_invalid"], report["records_written"]) == (20, 0, 20)
