@@ -69,8 +69,8 @@ lines AS (
 
 # Data lines of accepted 'lines' files parsed by each file's header line.
 _TEXT_LINES = f"""heads AS (
-  SELECT batch_id, list_transform(regexp_extract_all(ltrim(regexp_replace(line, '\\r$', ''), chr(65279)),
-           '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  SELECT batch_id, list_transform(regexp_extract_all(',' || ltrim(regexp_replace(line, '\\r$', ''), chr(65279)),
+           ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                           THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS names
   FROM export_lines WHERE line_no = 0
@@ -82,7 +82,7 @@ accepted AS (
 ),
 split AS (
   SELECT x.batch_id, x.line_no, a.received_at, a.names, regexp_replace(x.line, '\\r$', '') AS line,
-         list_transform(regexp_extract_all(regexp_replace(x.line, '\\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || regexp_replace(x.line, '\\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                           THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM export_lines x JOIN accepted a USING (batch_id)
