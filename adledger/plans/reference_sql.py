@@ -375,3 +375,83 @@ LATE_EVENTS_SQL = (
   MAX(CAST(timezone('UTC', b.received_at) AS DATE) - f.event_date)::INTEGER AS max_lag_days
 FROM fresh f JOIN batches b USING (batch_id) GROUP BY f.batch_id, b.exporter"""
 )
+
+_BOTH_LINES = (
+    _FIELD_LINES
+    + ",\n"
+    + _TEXT_LINES.replace("accepted", "text_accepted").replace("lines AS (", "text_lines AS (")
+    + ",\nall_lines AS (SELECT * FROM lines UNION ALL SELECT * FROM text_lines)"
+)
+INGEST_ALL_LANDED_SQL = (
+    _with(_BOTH_LINES, _TAGGED.replace("FROM lines", "FROM all_lines"), _WINNERS)
+    + f"SELECT {_EVENT_COLS} FROM stored UNION ALL SELECT {_EVENT_COLS} FROM fresh"
+)
+
+QUARANTINE_SINK_SQL = (
+    _with(_FIELD_LINES, _TAGGED)
+    + "SELECT CAST(batch_id AS VARCHAR) AS batch_id, CAST(line_no AS VARCHAR) AS line_no, "
+    + f"{_FIELDS}, rejection_reason FROM tagged WHERE rejection_reason <> ''"
+)
+
+STRICT_VALIDATION_SQL = (
+    _with(_FIELD_LINES, _TAGGED)
+    + """, flags AS (
+  SELECT batch_id,
+    bool_or({nt_id} IS NULL OR regexp_full_match({nt_id}, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]*')) AS c0,
+    bool_or(impressions_value IS NULL) AS c1, bool_or(coalesce(impressions_value < 0, false)) AS c2,
+    bool_or(clicks_value IS NULL) AS c3, bool_or(coalesce(clicks_value < 0, false)) AS c4,
+    bool_or(cost_value IS NULL) AS c5, bool_or(coalesce(cost_value < 0, false)) AS c6,
+    bool_or(clicks_over) AS c7, bool_or(event_time IS NULL) AS c8
+  FROM tagged GROUP BY batch_id),
+files AS (
+  SELECT batch_id, list_sort(list_filter({required}, lambda c: NOT coalesce(list_contains(
+      list_transform(header, lambda h, i: CASE WHEN i = 1 THEN ltrim(h, chr(65279)) ELSE h END), c), false))) AS missing
+  FROM batches WHERE stored_as = 'fields')
+SELECT f.batch_id, CASE
+  WHEN len(f.missing) > 0 THEN 'Missing required columns: [' || array_to_string(list_transform(f.missing, lambda m: '''' || m || ''''), ', ') || ']'
+  WHEN c0 THEN 'event_id must be present'
+  WHEN c1 THEN 'impressions must be numeric' WHEN c2 THEN 'impressions must be >= 0'
+  WHEN c3 THEN 'clicks must be numeric' WHEN c4 THEN 'clicks must be >= 0'
+  WHEN c5 THEN 'cost must be numeric' WHEN c6 THEN 'cost must be >= 0'
+  WHEN c7 THEN 'clicks must be <= impressions' WHEN c8 THEN 'event_timestamp must be parseable'
+  END AS error
+FROM files f LEFT JOIN flags g USING (batch_id)""".format(nt_id=_nt("event_id"), required=_REQUIRED)
+)
+
+DATASET_INTEGRITY_SQL = """WITH e AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY event_id) AS n,
+    CASE WHEN impressions = 0 THEN 0.0 ELSE clicks::DOUBLE / impressions END AS ctr_want,
+    CASE WHEN clicks = 0 THEN 0.0 ELSE cost / clicks END AS cpc_want
+  FROM stored_events)
+SELECT * FROM (VALUES
+  ('duplicate event_id', (SELECT COUNT(*) FROM e WHERE n > 1 OR event_id IS NULL)),
+  ('blank event_id', (SELECT COUNT(*) FROM e WHERE event_id IS NULL OR event_id IN """ + _TOKENS + """
+      OR regexp_full_match(event_id, '[\\s\\x{0B}\\x{85}\\p{Z}]*'))),
+  ('negative measure', (SELECT COUNT(*) FROM e WHERE coalesce(impressions < 0 OR clicks < 0 OR cost < 0, true)
+      OR impressions IS NULL OR clicks IS NULL OR cost IS NULL)),
+  ('clicks greater than impressions', (SELECT COUNT(*) FROM e WHERE coalesce(clicks > impressions, true))),
+  ('event_date mismatch', (SELECT COUNT(*) FROM e
+      WHERE coalesce(event_date <> CAST(timezone('UTC', event_timestamp) AS DATE), true))),
+  ('ctr mismatch', (SELECT COUNT(*) FROM e WHERE ctr IS NULL OR clicks IS NULL OR impressions IS NULL
+      OR abs(ctr - ctr_want) > 1e-9 * abs(ctr_want) OR isnan(ctr))),
+  ('cpc mismatch', (SELECT COUNT(*) FROM e WHERE cpc IS NULL OR cost IS NULL OR clicks IS NULL
+      OR abs(cpc - cpc_want) > 1e-9 * abs(cpc_want) OR isnan(cpc)))
+) AS v("check", failing_rows)"""
+
+STORED_CONFLICTS_SQL = (
+    _with(_FIELD_LINES, _TAGGED, _WINNERS)
+    + """SELECT t.event_id, t.batch_id, t.line_no, list_filter([
+    CASE WHEN t.entity_id IS DISTINCT FROM s.entity_id THEN 'entity_id' END,
+    CASE WHEN t.source IS DISTINCT FROM s.source THEN 'source' END,
+    CASE WHEN t.event_type IS DISTINCT FROM s.event_type THEN 'event_type' END,
+    CASE WHEN t.country IS DISTINCT FROM s.country THEN 'country' END,
+    CASE WHEN t.impressions IS DISTINCT FROM s.impressions THEN 'impressions' END,
+    CASE WHEN t.clicks IS DISTINCT FROM s.clicks THEN 'clicks' END,
+    CASE WHEN t.cost IS DISTINCT FROM s.cost THEN 'cost' END,
+    CASE WHEN t.event_timestamp IS DISTINCT FROM s.event_timestamp THEN 'event_timestamp' END],
+  lambda x: x IS NOT NULL) AS differing
+FROM typed t JOIN stored s USING (event_id)"""
+)
+
+PARTITIONED_WRITE_SQL = f"""WITH merged AS ({INGEST_BATCH_SQL})
+SELECT event_date, COUNT(*)::BIGINT AS rows FROM merged GROUP BY event_date"""

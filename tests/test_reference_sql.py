@@ -34,6 +34,12 @@ PAIRS = {
     "ingest_then_top_entities": ref.TOP_AFTER_INGEST_SQL,
     "serve_entity_requests": ref.SERVE_REQUESTS_SQL,
     "validation_counts": ref.VALIDATION_COUNTS_SQL,
+    "ingest_all_landed": ref.INGEST_ALL_LANDED_SQL,
+    "quarantine_sink": ref.QUARANTINE_SINK_SQL,
+    "strict_validation": ref.STRICT_VALIDATION_SQL,
+    "dataset_integrity_check": ref.DATASET_INTEGRITY_SQL,
+    "stored_conflicts": ref.STORED_CONFLICTS_SQL,
+    "partitioned_write": ref.PARTITIONED_WRITE_SQL,
     "daily_entity_metrics": ref.DAILY_ENTITY_METRICS_SQL,
     "quarantine_by_file": ref.QUARANTINE_BY_FILE_SQL,
     "late_events": ref.LATE_EVENTS_SQL,
