@@ -100,3 +100,42 @@ def test_event_times_match_python(spark, data_root):
         want = _python_time(row["t"])
         want_micros = None if want is None else (want - epoch) // dt.timedelta(microseconds=1)
         assert row["m"] == want_micros, row["t"]
+
+
+NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*")
+
+
+def _python_count(text):
+    from decimal import Decimal
+
+    if text is None or text in TOKENS or not NUMBER.fullmatch(text):
+        return None
+    value = Decimal(text.strip())
+    if value != value.to_integral_value() or not -(2**63) <= value <= 2**63 - 1:
+        return None
+    return int(value)
+
+
+def _python_cost(text):
+    import math
+
+    if text is None or text in TOKENS or not NUMBER.fullmatch(text):
+        return None
+    value = float(text.strip())
+    return value if math.isfinite(value) else None
+
+
+def test_measures_match_python(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from adledger.functions.numbers import cost_value, count_value
+
+    rows = pq.read_table(f"{data_root}/odd/raw_events.parquet").to_pylist()
+    texts = sorted({r[c] for r in rows for c in ("impressions", "clicks", "cost")}, key=lambda t: (t is None, t or ""))
+    texts += ["1e3", "120.0", " 15 ", "9223372036854775807", "9223372036854775808", "-0", ".5", "5.", "1E400"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", count_value(F.col("t")).alias("n"), cost_value(F.col("t")).alias("c")
+    )
+    for row in df.collect():
+        assert row["n"] == _python_count(row["t"]), row["t"]
+        assert row["c"] == _python_cost(row["t"]), row["t"]
