@@ -60,20 +60,21 @@ class LoadRun:
     def write_quarantine(self) -> None:
         write_quarantine(quarantine_rows(self.tagged), self.paths.quarantine)
 
-    def _stored(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """The dataset as it stands now (empty before a first load)."""
         return read_dataset_or_empty(self.spark, self.paths.dataset)
 
     def _flagged(self) -> DataFrame:
         # Winners joined once with the stored ids; counts and the append share it.
         if self.flagged is None:
-            self.flagged = flag_stored(self.winners, self._stored()).persist(
+            self.flagged = flag_stored(self.winners, self.stored()).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
         return self.flagged
 
     def counts(self) -> dict:
         """The report's counts over the dataset as it stands now (one job)."""
-        row = load_counts(self.tagged, self._flagged(), self._stored()).collect()[0]
+        row = load_counts(self.tagged, self._flagged(), self.stored()).collect()[0]
         return row.asDict()
 
     def inserted_events(self) -> DataFrame:
@@ -133,7 +134,7 @@ def finish_load(run: LoadRun, allow_empty: bool = False, mode: str = "append") -
         if empty and not allow_empty:
             raise NoValidEventsError()
         if mode == "replace" and not empty:
-            merged = run._stored().unionByName(run.inserted_events())
+            merged = run.stored().unionByName(run.inserted_events())
             replace_dataset(run.spark, merged, run.paths.dataset)
         elif counts["records_inserted"] > 0:
             run.append()

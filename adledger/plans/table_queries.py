@@ -37,36 +37,36 @@ RANGE_FIRST_DATE = "2025-04-01"
 RANGE_LAST_DATE = "2025-04-30"
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_events").select(*EVENT_COLUMNS)
 
 
-def _landed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_field_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_lines(
         read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "batches")
     )
 
 
-def _landed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_lines(
         read_table(spark, tables_dir, "export_lines"), read_table(spark, tables_dir, "batches")
     )
 
 
-def _tagged_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.tag_lines(_landed_fields(spark, tables_dir))
+def tagged_field_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.tag_lines(landed_field_lines(spark, tables_dir))
 
 
-def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = validation.valid_lines(_tagged_fields(spark, tables_dir))
+def winning_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = validation.valid_lines(tagged_field_lines(spark, tables_dir))
     return processed_events(dedup.first_valid(valid), keep=("batch_id", "line_no"))
 
 
-def _paths(spark: SparkSession, job: str, with_stored: str | None) -> LoadPaths:
+def work_paths(spark: SparkSession, job: str, with_stored: str | None) -> LoadPaths:
     run = new_run_folder(spark, job)
     paths = LoadPaths(f"{run}/events", f"{run}/quarantine", f"{run}/report")
     if with_stored is not None:
-        ds.write_events(_stored(spark, with_stored), paths.dataset)
+        ds.write_events(stored_table(spark, with_stored), paths.dataset)
     return paths
 
 
@@ -80,40 +80,40 @@ def contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line of a parsed file with the rules it breaks ('' when valid)."""
-    return _tagged_fields(spark, tables_dir).select("batch_id", "line_no", "rejection_reason")
+    return tagged_field_lines(spark, tables_dir).select("batch_id", "line_no", "rejection_reason")
 
 
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines per distinct rejection reason."""
-    return validation.rejection_reason_counts(_tagged_fields(spark, tables_dir))
+    return validation.rejection_reason_counts(tagged_field_lines(spark, tables_dir))
 
 
 def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines breaking no rule, before deduplication, with their landed text."""
-    valid = validation.valid_lines(_tagged_fields(spark, tables_dir))
+    valid = validation.valid_lines(tagged_field_lines(spark, tables_dir))
     return valid.select("batch_id", "line_no", *LANDED_FIELDS)
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected landed lines with their landed text and reasons."""
-    return validation.quarantine_rows(_tagged_fields(spark, tables_dir))
+    return validation.quarantine_rows(tagged_field_lines(spark, tables_dir))
 
 
 def strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First failing whole-file check per parsed file, or null."""
     return validation.strict_validation(
-        _landed_fields(spark, tables_dir), read_table(spark, tables_dir, "batches")
+        landed_field_lines(spark, tables_dir), read_table(spark, tables_dir, "batches")
     )
 
 
 def validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines failing each strict check, counted independently."""
-    return validation.validation_counts(_landed_fields(spark, tables_dir))
+    return validation.validation_counts(landed_field_lines(spark, tables_dir))
 
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed measure text as typed numbers; unparseable text is null."""
-    lines = _landed_fields(spark, tables_dir)
+    lines = landed_field_lines(spark, tables_dir)
     return lines.select(
         "batch_id",
         "line_no",
@@ -125,7 +125,7 @@ def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed event times as UTC instants with their UTC event date."""
-    lines = with_event_time(_landed_fields(spark, tables_dir), "event_timestamp", "_ts")
+    lines = with_event_time(landed_field_lines(spark, tables_dir), "event_timestamp", "_ts")
     return lines.select(
         "batch_id",
         "line_no",
@@ -136,7 +136,7 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CTR and CPC of each valid landed line, 0.0 on a zero denominator."""
-    valid = validation.valid_lines(_tagged_fields(spark, tables_dir))
+    valid = validation.valid_lines(tagged_field_lines(spark, tables_dir))
     return valid.select(
         "batch_id",
         "line_no",
@@ -153,13 +153,13 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines per landed parsed file, exporter and reason."""
     return validation.rejections_by_file(
-        _tagged_fields(spark, tables_dir), read_table(spark, tables_dir, "batches")
+        tagged_field_lines(spark, tables_dir), read_table(spark, tables_dir, "batches")
     )
 
 
 def text_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of CSV text files, raw line and reasons (malformed last)."""
-    tagged = validation.tag_lines(_landed_text(spark, tables_dir))
+    tagged = validation.tag_lines(landed_text_lines(spark, tables_dir))
     return validation.rejected_lines(tagged).select(
         "batch_id", "line_no", "line", "rejection_reason"
     )
@@ -170,34 +170,34 @@ def text_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest valid line per event id in arrival order."""
-    return _winners(spark, tables_dir).select("event_id", "batch_id", "line_no")
+    return winning_lines(spark, tables_dir).select("event_id", "batch_id", "line_no")
 
 
 def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids on several valid lines: line and payload counts and the winning line."""
-    return dedup.duplicate_conflicts(validation.valid_lines(_tagged_fields(spark, tables_dir)))
+    return dedup.duplicate_conflicts(validation.valid_lines(tagged_field_lines(spark, tables_dir)))
 
 
 def new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated incoming events whose id is not stored yet, across all dates."""
-    fresh = merge.new_events(_winners(spark, tables_dir), _stored(spark, tables_dir))
+    fresh = merge.new_events(winning_lines(spark, tables_dir), stored_table(spark, tables_dir))
     return fresh.select("event_id", "batch_id", "line_no")
 
 
 def stored_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming winners dropped because their id is stored, with the differing fields."""
-    return merge.stored_conflicts(_winners(spark, tables_dir), _stored(spark, tables_dir))
+    return merge.stored_conflicts(winning_lines(spark, tables_dir), stored_table(spark, tables_dir))
 
 
 def partitions_touched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date partitions a load writes into, with rows inserted and rows already there."""
-    stored = _stored(spark, tables_dir)
-    return merge.partitions_touched(merge.new_events(_winners(spark, tables_dir), stored), stored)
+    stored = stored_table(spark, tables_dir)
+    return merge.partitions_touched(merge.new_events(winning_lines(spark, tables_dir), stored), stored)
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: new events, late ones (over a day before receipt) and the largest lag."""
-    fresh = merge.new_events(_winners(spark, tables_dir), _stored(spark, tables_dir))
+    fresh = merge.new_events(winning_lines(spark, tables_dir), stored_table(spark, tables_dir))
     return merge.late_inserts(fresh, read_table(spark, tables_dir, "batches"))
 
 
@@ -207,10 +207,10 @@ def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the inserted rows are appended to storage; the flag marks ids that
     were not in the dataset before the load.
     """
-    paths = _paths(spark, "incremental_merge", tables_dir)
-    run_load(spark, _landed_fields(spark, tables_dir), paths)
+    paths = work_paths(spark, "incremental_merge", tables_dir)
+    run_load(spark, landed_field_lines(spark, tables_dir), paths)
     merged = ds.read_dataset(spark, paths.dataset)
-    before = _stored(spark, tables_dir).select("event_id", F.lit(False).alias("inserted"))
+    before = stored_table(spark, tables_dir).select("event_id", F.lit(False).alias("inserted"))
     flagged = merged.join(before, "event_id", "left")
     return flagged.select(*EVENT_COLUMNS, F.coalesce("inserted", F.lit(True)).alias("inserted"))
 
@@ -220,53 +220,53 @@ def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every accepted parsed file into the dataset started from ``stored_events``."""
-    paths = _paths(spark, "ingest_batch", tables_dir)
-    return ingest(spark, _landed_fields(spark, tables_dir), paths)
+    paths = work_paths(spark, "ingest_batch", tables_dir)
+    return ingest(spark, landed_field_lines(spark, tables_dir), paths)
 
 
 def ingest_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the dataset from scratch out of every accepted parsed file."""
-    paths = _paths(spark, "ingest_first_load", None)
-    return ingest(spark, _landed_fields(spark, tables_dir), paths)
+    paths = work_paths(spark, "ingest_first_load", None)
+    return ingest(spark, landed_field_lines(spark, tables_dir), paths)
 
 
 def ingest_text_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the files that landed as CSV text into the dataset."""
-    paths = _paths(spark, "ingest_text_batch", tables_dir)
-    return ingest(spark, _landed_text(spark, tables_dir), paths)
+    paths = work_paths(spark, "ingest_text_batch", tables_dir)
+    return ingest(spark, landed_text_lines(spark, tables_dir), paths)
 
 
 def ingest_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load parsed files and CSV text files in one run with one arrival order."""
-    paths = _paths(spark, "ingest_all_landed", tables_dir)
-    lines = _landed_fields(spark, tables_dir).unionByName(_landed_text(spark, tables_dir))
+    paths = work_paths(spark, "ingest_all_landed", tables_dir)
+    lines = landed_field_lines(spark, tables_dir).unionByName(landed_text_lines(spark, tables_dir))
     return ingest(spark, lines, paths)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report of loading every accepted parsed file."""
-    paths = _paths(spark, "quality_report", tables_dir)
-    return report_frame(spark, run_load(spark, _landed_fields(spark, tables_dir), paths))
+    paths = work_paths(spark, "quality_report", tables_dir)
+    return report_frame(spark, run_load(spark, landed_field_lines(spark, tables_dir), paths))
 
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report as written to JSON after the dataset write, read back."""
-    paths = _paths(spark, "report_sink", tables_dir)
-    run_load(spark, _landed_fields(spark, tables_dir), paths)
+    paths = work_paths(spark, "report_sink", tables_dir)
+    run_load(spark, landed_field_lines(spark, tables_dir), paths)
     return read_report(spark, paths.report)
 
 
 def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report of loading the same files a second time: it changes nothing."""
-    paths = _paths(spark, "ingest_rerun", tables_dir)
-    lines = _landed_fields(spark, tables_dir)
+    paths = work_paths(spark, "ingest_rerun", tables_dir)
+    lines = landed_field_lines(spark, tables_dir)
     run_load(spark, lines, paths)
     return report_frame(spark, run_load(spark, lines, paths))
 
 
 def batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One load per parsed file in arrival order, with one report row per file."""
-    paths = _paths(spark, "batch_replay", tables_dir)
+    paths = work_paths(spark, "batch_replay", tables_dir)
     root = paths.dataset.rsplit("/", 1)[0]
     return replay_files(
         spark,
@@ -299,22 +299,22 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per date folder of the merged dataset a load writes, read back from disk."""
-    paths = _paths(spark, "partitioned_write", tables_dir)
-    run_load(spark, _landed_fields(spark, tables_dir), paths)
+    paths = work_paths(spark, "partitioned_write", tables_dir)
+    run_load(spark, landed_field_lines(spark, tables_dir), paths)
     return ds.partition_row_counts(spark, paths.dataset)
 
 
 def safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the whole dataset in place with the load's merged rows, then read it back."""
-    paths = _paths(spark, "safe_replace", tables_dir)
-    run_load(spark, _landed_fields(spark, tables_dir), paths, mode="replace")
+    paths = work_paths(spark, "safe_replace", tables_dir)
+    run_load(spark, landed_field_lines(spark, tables_dir), paths, mode="replace")
     return ds.read_dataset(spark, paths.dataset)
 
 
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written as headed CSV and read back as text."""
-    paths = _paths(spark, "quarantine_sink", None)
-    write_quarantine(validation.quarantine_rows(_tagged_fields(spark, tables_dir)), paths.quarantine)
+    paths = work_paths(spark, "quarantine_sink", None)
+    write_quarantine(validation.quarantine_rows(tagged_field_lines(spark, tables_dir)), paths.quarantine)
     return read_quarantine(spark, paths.quarantine, QUARANTINE_COLUMNS)
 
 
@@ -323,60 +323,60 @@ def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend, impressions, clicks, CTR and CPC per campaign and channel."""
-    return metrics.entity_metrics(_stored(spark, tables_dir))
+    return metrics.entity_metrics(stored_table(spark, tables_dir))
 
 
 def entity_metrics_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign and channel metrics of one channel, filtered before grouping."""
-    return metrics.entity_metrics(_stored(spark, tables_dir), source=FILTER_SOURCE)
+    return metrics.entity_metrics(stored_table(spark, tables_dir), source=FILTER_SOURCE)
 
 
 def daily_entity_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign and channel metrics per UTC event date."""
-    return metrics.daily_entity_metrics(_stored(spark, tables_dir))
+    return metrics.daily_entity_metrics(stored_table(spark, tables_dir))
 
 
 def entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of one campaign on one channel, filters pushed into the scan."""
     return metrics.entity_metrics(
-        _stored(spark, tables_dir), source=LOOKUP_SOURCE, entity_id=LOOKUP_ENTITY, limit=100
+        stored_table(spark, tables_dir), source=LOOKUP_SOURCE, entity_id=LOOKUP_ENTITY, limit=100
     )
 
 
 def entity_metrics_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign and channel metrics of one month of event dates."""
     return metrics.entity_metrics_between(
-        _stored(spark, tables_dir), RANGE_FIRST_DATE, RANGE_LAST_DATE
+        stored_table(spark, tables_dir), RANGE_FIRST_DATE, RANGE_LAST_DATE
     )
 
 
 def top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 biggest spenders by campaign and channel, ranked."""
-    return metrics.top_entities(_stored(spark, tables_dir))
+    return metrics.top_entities(stored_table(spark, tables_dir))
 
 
 def top_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel with the highest total spend."""
-    return metrics.top_source(_stored(spark, tables_dir))
+    return metrics.top_source(stored_table(spark, tables_dir))
 
 
 def summary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row overview of the processed dataset."""
-    return metrics.summary_metrics(_stored(spark, tables_dir))
+    return metrics.summary_metrics(stored_table(spark, tables_dir))
 
 
 def summary_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The overview with approximate distinct counts."""
-    return metrics.summary_metrics_approx(_stored(spark, tables_dir))
+    return metrics.summary_metrics_approx(stored_table(spark, tables_dir))
 
 
 def serve_entity_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every logged entity-metrics request."""
     return metrics.serve_requests(
-        read_table(spark, tables_dir, "query_requests"), _stored(spark, tables_dir)
+        read_table(spark, tables_dir, "query_requests"), stored_table(spark, tables_dir)
     )
 
 
 def dataset_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the stored dataset violating each of its seven promises."""
-    return quality.integrity_check(_stored(spark, tables_dir))
+    return quality.integrity_check(stored_table(spark, tables_dir))

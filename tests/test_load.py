@@ -13,7 +13,7 @@ from adledger.sources.sinks import read_quarantine, read_report
 from helpers import landed
 
 
-def _paths(root):
+def work_paths(root):
     return LoadPaths(f"{root}/events", f"{root}/quarantine", f"{root}/report")
 
 
@@ -24,7 +24,7 @@ def test_duplicates_and_zero_denominators(spark, scratch):
         ("evt_2", "entity_2", "social", "view", "CA", "0", "0", "3.0", "2025-01-02"),
         ("evt_3", "entity_3", "direct", "view", "GB", "10", "0", "0.0", "2025-01-03"),
     ]
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     report = run_load(spark, landed(spark, rows), paths)
     events = {r["event_id"]: r for r in read_dataset(spark, paths.dataset).collect()}
     assert sorted(events) == ["evt_1", "evt_2", "evt_3"]
@@ -56,7 +56,7 @@ def test_quarantine_reasons(spark, scratch):
         ("evt_3", "entity_3", "direct", "view", "GB", "-1", "0", "1.0", "2025-01-03"),
         ("evt_4", "entity_4", "programmatic", "click", "DE", "5", "1", "2.0", "bad-date"),
     ]
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     report = run_load(spark, landed(spark, rows), paths)
     assert [r["event_id"] for r in read_dataset(spark, paths.dataset).collect()] == ["evt_1"]
     assert (report["records_read"], report["records_valid"], report["records_invalid"]) == (5, 2, 3)
@@ -70,7 +70,7 @@ def test_quarantine_reasons(spark, scratch):
 
 
 def test_rerun_and_late_event_by_utc_date(spark, scratch):
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     first = [("001", "campaign_1", "search", "click", "AT", "100", "10", "20.0", "2025-01-02")]
     both = first + [("1", "campaign_1", "search", "click", "AT", "100", "10", "20.0", "2025-01-02T00:30:00+01:00")]
     run_load(spark, landed(spark, first), paths)
@@ -94,7 +94,7 @@ def test_first_line_wins_not_earliest_time(spark, scratch):
     ]
     late = landed(spark, [("a", "e", "x", "y", "z", "1", "0", "0", "2025-01-01")], batch_id=0,
                   received=dt.datetime(2025, 3, 2))
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     report = run_load(spark, landed(spark, rows).unionByName(late), paths)
     got = {r["event_id"]: r["impressions"] for r in read_dataset(spark, paths.dataset).collect()}
     assert got == {"a": 10, "b": 7, " b": 8}
@@ -102,7 +102,7 @@ def test_first_line_wins_not_earliest_time(spark, scratch):
 
 
 def test_stored_id_keeps_its_row(spark, scratch):
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     run_load(spark, landed(spark, [("k", "e", "s", "t", "c", "10", "1", "1.0", "2025-01-01")]), paths)
     again = run_load(spark, landed(spark, [("k", "e", "s", "t", "c", "50", "5", "9.0", "2025-02-01")]), paths)
     assert again["records_inserted"] == 0
@@ -111,7 +111,7 @@ def test_stored_id_keeps_its_row(spark, scratch):
 
 
 def test_all_invalid_first_load_fails_after_quarantine(spark, scratch):
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     rows = [("  ", "e", "s", "t", "c", "10", "1", "1.0", "2025-01-01"), ("NA", "e", "s", "t", "c", "1", "0", "1", "x")]
     with pytest.raises(NoValidEventsError, match="No valid events to write"):
         run_load(spark, landed(spark, rows), paths)
@@ -178,7 +178,7 @@ def test_load_ignores_partition_count(spark, scratch):
     results = []
     for n, parts in enumerate([1, 5, 13]):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-        merged = ingest(spark, lines.repartition(parts), _paths(f"{scratch}/{n}"))
+        merged = ingest(spark, lines.repartition(parts), work_paths(f"{scratch}/{n}"))
         results.append(sorted(tuple(r) for r in merged.collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1] == results[2]
@@ -203,7 +203,7 @@ def test_validate_events_raises_first_failure(spark):
 
 
 def test_replace_mode_rewrites_whole_dataset(spark, scratch):
-    paths = _paths(scratch)
+    paths = work_paths(scratch)
     run_load(spark, landed(spark, [("a", "e", "s", "t", "c", "1", "0", "1", "2025-01-01")]), paths)
     report = run_load(
         spark, landed(spark, [("b", "e", "s", "t", "c", "2", "0", "1", "2025-01-02")]), paths, mode="replace"
@@ -229,5 +229,5 @@ def test_generated_events_all_survive_a_load(spark, scratch):
         F.lit(False).alias("malformed"),
         F.lit(None).cast("string").alias("line"),
     )
-    report = run_load(spark, lines, _paths(scratch))
+    report = run_load(spark, lines, work_paths(scratch))
     assert (report["records_read"], report["records_invalid"], report["records_written"]) == (20, 0, 20)

@@ -18,7 +18,7 @@ def test_lookup_filters_reach_the_scan(spark, data_root):
 
 
 def test_date_range_prunes_partitions(spark, data_root, scratch):
-    ds.write_events(tq._stored(spark, f"{data_root}/sf0.001"), f"{scratch}/events")
+    ds.write_events(tq.stored_table(spark, f"{data_root}/sf0.001"), f"{scratch}/events")
     plan = _plan(entity_metrics_between(ds.read_dataset(spark, f"{scratch}/events"), "2025-04-01", "2025-04-30"))
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "event_date#" in plan and ">= 2025-04-01" in plan
@@ -32,3 +32,22 @@ def test_date_range_prunes_partitions(spark, data_root, scratch):
 def test_no_python_evaluation(spark, data_root, name):
     plan = _plan(getattr(tq, name)(spark, f"{data_root}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedup_limits_rows_before_the_shuffle_and_reads_only_ids(spark, data_root):
+    plan = _executed(tq.new_events(spark, f"{data_root}/sf0.001"))
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "Partial" in plan and "Final" in plan
+    stored_scans = [line for line in plan.split("\n") if "stored_events.parquet" in line]
+    assert stored_scans and all("ReadSchema: struct<event_id:string>" in line for line in stored_scans)
+
+
+def test_overview_aggregates_the_fact_table_once(spark, data_root):
+    plan = _executed(tq.summary_metrics(spark, f"{data_root}/sf0.001"))
+    assert "stored_events.parquet" not in plan
+    assert "ExistingRDD" in plan
