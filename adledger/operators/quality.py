@@ -12,28 +12,47 @@ from adledger.functions.timestamps import utc_date, utc_iso_text
 from adledger.schema import REPORT_COLUMNS
 
 
-def flag_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+# Largest number of incoming ids broadcast to probe the stored ids in place.
+ID_BROADCAST_LIMIT = 2_000_000
+
+
+def flag_stored(
+    winners: DataFrame, stored: DataFrame, broadcast_limit: int = ID_BROADCAST_LIMIT
+) -> DataFrame:
     """Winners with ``_stored`` true when their id is already in the dataset, else null.
 
-    One join on ``event_id`` reading only that column of the dataset; both the
-    report counts and the rows to append come from its result.
+    Only ``event_id`` of the dataset is read.  When the batch's ids are proven
+    few (a row count under ``broadcast_limit``), they are broadcast and the
+    stored ids are probed where they lie, so the history is scanned but never
+    shuffled and only the matching ids move.  Otherwise both sides are
+    shuffled on ``event_id``.  Both the report counts and the rows to append
+    come from this one result.
     """
-    stored_ids = stored.select("event_id").withColumn("_stored", F.lit(True))
-    return winners.join(stored_ids, "event_id", "left")
+    batch_ids = winners.select("event_id")
+    if batch_ids.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        matched = stored.select("event_id").join(F.broadcast(batch_ids), "event_id", "left_semi")
+    else:
+        matched = stored.select("event_id")
+    return winners.join(matched.withColumn("_stored", F.lit(True)), "event_id", "left")
 
 
 def load_counts(tagged: DataFrame, flagged: DataFrame, stored: DataFrame) -> DataFrame:
     """Every count and total of a load's report, computed in one Spark job.
 
-    ``tagged`` are the load's distinct landed lines, ``flagged`` its
+    ``tagged`` are the load's landed lines (copies of a line count once),
+    ``flagged`` its
     deduplicated valid events marked by :func:`flag_stored`, and ``stored`` the
     dataset before the load.  The three inputs are unioned into one narrow
     stream of small rows and reduced by a single global aggregate, so the stored
     dataset's measures are scanned once and the batch once.
     """
-    lines = tagged.select(
+    # Copies of a line collapse on the narrow line key, not on the wide row.
+    distinct_lines = tagged.select(
+        "batch_id", "line_no", (F.col("rejection_reason") == "").alias("_valid")
+    ).dropDuplicates(["batch_id", "line_no"])
+    lines = distinct_lines.select(
         F.lit("line").alias("_kind"),
-        (F.col("rejection_reason") == "").alias("_valid"),
+        F.col("_valid"),
         F.lit(False).alias("_new"),
         *[F.lit(None).cast(t).alias(c) for c, t in _MEASURES],
     )

@@ -121,8 +121,8 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(tagged: DataFrame) -> DataFrame:
-    """Rejected lines with their landed text fields and reasons."""
-    return rejected_lines(tagged).select(*QUARANTINE_COLUMNS)
+    """Rejected lines with their landed text fields and reasons, one row per line."""
+    return rejected_lines(tagged).dropDuplicates(["batch_id", "line_no"]).select(*QUARANTINE_COLUMNS)
 
 
 def rejection_reason_counts(tagged: DataFrame) -> DataFrame:

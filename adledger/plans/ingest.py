@@ -30,6 +30,7 @@ from adledger.operators.validation import quarantine_rows, tag_lines, valid_line
 from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
 from adledger.sources.dataset import (
     append_events,
+    has_data_files,
     read_dataset,
     read_dataset_or_empty,
     replace_dataset,
@@ -48,7 +49,10 @@ class LoadPaths:
 
 @dataclass
 class LoadRun:
-    """A prepared load: tagged lines and winners, cached for the steps that reuse them."""
+    """A prepared load: tagged lines and winners, cached for the steps that reuse them.
+
+    Winners are persisted because the stored-id test counts them before joining.
+    """
 
     spark: SparkSession
     paths: LoadPaths
@@ -67,9 +71,12 @@ class LoadRun:
     def _flagged(self) -> DataFrame:
         # Winners joined once with the stored ids; counts and the append share it.
         if self.flagged is None:
-            self.flagged = flag_stored(self.winners, self.stored()).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
+            if has_data_files(self.spark, self.paths.dataset):
+                flagged = flag_stored(self.winners, self.stored())
+            else:
+                # A first load: nothing is stored, so no id can match.
+                flagged = self.winners.withColumn("_stored", F.lit(None).cast("boolean"))
+            self.flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         return self.flagged
 
     def counts(self) -> dict:
@@ -90,6 +97,7 @@ class LoadRun:
         return report_from_counts(counts_frame)
 
     def release(self) -> None:
+        self.winners.unpersist()
         if self.owns_tagged:
             self.tagged.unpersist()
         if self.flagged is not None:
@@ -114,7 +122,9 @@ def prepare_tagged(
     spark: SparkSession, tagged: DataFrame, paths: LoadPaths, owns_tagged: bool = False
 ) -> LoadRun:
     """A load of lines that are already tagged (for example one file of a cached batch)."""
-    winners = processed_events(first_valid(valid_lines(tagged)), keep=("batch_id", "line_no"))
+    winners = processed_events(
+        first_valid(valid_lines(tagged)), keep=("batch_id", "line_no")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     return LoadRun(spark, paths, tagged, winners, owns_tagged=owns_tagged)
 
 

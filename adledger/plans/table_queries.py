@@ -41,9 +41,13 @@ def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_events").select(*EVENT_COLUMNS)
 
 
-def landed_field_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_field_lines(
+    spark: SparkSession, tables_dir: str, drop_copies: bool = True
+) -> DataFrame:
     return field_lines(
-        read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "batches")
+        read_table(spark, tables_dir, "raw_events"),
+        read_table(spark, tables_dir, "batches"),
+        drop_copies,
     )
 
 
@@ -208,7 +212,7 @@ def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     were not in the dataset before the load.
     """
     paths = work_paths(spark, "incremental_merge", tables_dir)
-    run_load(spark, landed_field_lines(spark, tables_dir), paths)
+    run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
     merged = ds.read_dataset(spark, paths.dataset)
     before = stored_table(spark, tables_dir).select("event_id", F.lit(False).alias("inserted"))
     flagged = merged.join(before, "event_id", "left")
@@ -221,13 +225,13 @@ def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every accepted parsed file into the dataset started from ``stored_events``."""
     paths = work_paths(spark, "ingest_batch", tables_dir)
-    return ingest(spark, landed_field_lines(spark, tables_dir), paths)
+    return ingest(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
 
 
 def ingest_first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the dataset from scratch out of every accepted parsed file."""
     paths = work_paths(spark, "ingest_first_load", None)
-    return ingest(spark, landed_field_lines(spark, tables_dir), paths)
+    return ingest(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
 
 
 def ingest_text_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,27 +243,27 @@ def ingest_text_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load parsed files and CSV text files in one run with one arrival order."""
     paths = work_paths(spark, "ingest_all_landed", tables_dir)
-    lines = landed_field_lines(spark, tables_dir).unionByName(landed_text_lines(spark, tables_dir))
+    lines = landed_field_lines(spark, tables_dir, drop_copies=False).unionByName(landed_text_lines(spark, tables_dir))
     return ingest(spark, lines, paths)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report of loading every accepted parsed file."""
     paths = work_paths(spark, "quality_report", tables_dir)
-    return report_frame(spark, run_load(spark, landed_field_lines(spark, tables_dir), paths))
+    return report_frame(spark, run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths))
 
 
 def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report as written to JSON after the dataset write, read back."""
     paths = work_paths(spark, "report_sink", tables_dir)
-    run_load(spark, landed_field_lines(spark, tables_dir), paths)
+    run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
     return read_report(spark, paths.report)
 
 
 def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report of loading the same files a second time: it changes nothing."""
     paths = work_paths(spark, "ingest_rerun", tables_dir)
-    lines = landed_field_lines(spark, tables_dir)
+    lines = landed_field_lines(spark, tables_dir, drop_copies=False)
     run_load(spark, lines, paths)
     return report_frame(spark, run_load(spark, lines, paths))
 
@@ -300,14 +304,14 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per date folder of the merged dataset a load writes, read back from disk."""
     paths = work_paths(spark, "partitioned_write", tables_dir)
-    run_load(spark, landed_field_lines(spark, tables_dir), paths)
+    run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
     return ds.partition_row_counts(spark, paths.dataset)
 
 
 def safe_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the whole dataset in place with the load's merged rows, then read it back."""
     paths = work_paths(spark, "safe_replace", tables_dir)
-    run_load(spark, landed_field_lines(spark, tables_dir), paths, mode="replace")
+    run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths, mode="replace")
     return ds.read_dataset(spark, paths.dataset)
 
 

@@ -35,6 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    ``df`` must be a plain scan (no shuffle in its plan), so counting its
+    partitions starts no job.  Large inputs already come in many splits and are
+    returned unchanged; a small file with few row groups is spread so the
+    CPU-heavy steps after it use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

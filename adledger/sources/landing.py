@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators.contract import accepted_batches
 from adledger.schema import LANDED_FIELDS
-from adledger.session import bounded_broadcast
+from adledger.session import bounded_broadcast, spread_if_narrow
 
 LINE_COLUMNS = ["batch_id", "line_no", "received_at"] + LANDED_FIELDS + ["malformed", "line"]
 ARRIVAL_ORDER = ["received_at", "batch_id", "line_no"]
@@ -31,16 +31,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def field_lines(raw_events: DataFrame, batches: DataFrame) -> DataFrame:
-    """Distinct landed lines of ``fields`` files that pass the column contract."""
+def field_lines(raw_events: DataFrame, batches: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Landed lines of ``fields`` files that pass the column contract.
+
+    With ``drop_copies`` rows sharing (batch_id, line_no), identical copies of
+    one line, are reduced to one.  A load passes False: it counts distinct line
+    keys and dedups its few rejected lines itself, so the wide rows are
+    shuffled once (by event id) instead of twice.
+    """
     accepted = bounded_broadcast(
         accepted_batches(batches, "fields").select("batch_id", "received_at")
     )
-    # Rows sharing (batch_id, line_no) are identical copies of one line: keep one
-    # before anything counts.  The dedup is an aggregate on the line key with
-    # map-side combining (a much-copied line costs one row per map task), and it
-    # keeps column pruning: a query reading three fields shuffles three fields.
-    lines = raw_events.join(accepted, "batch_id").dropDuplicates(["batch_id", "line_no"])
+    if not drop_copies:
+        raw_events = spread_if_narrow(raw_events)
+    lines = raw_events.join(accepted, "batch_id")
+    if drop_copies:
+        # An aggregate on the line key with map-side combining (a much-copied line
+        # costs one row per map task) that keeps column pruning: a query reading
+        # three fields shuffles three fields.
+        lines = lines.dropDuplicates(["batch_id", "line_no"])
     return lines.select(
         "batch_id",
         "line_no",
