@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators.dedup import first_valid
 from adledger.operators.quality import flag_stored, load_counts, report_from_counts
-from adledger.operators.typing import processed_events
+from adledger.operators.events import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
 from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
 from adledger.sources.dataset import (

@@ -16,7 +16,7 @@ from adledger.functions.numbers import cost_value, count_value
 from adledger.functions.rates import safe_ratio
 from adledger.functions.timestamps import utc_date, with_event_time
 from adledger.operators import contract, dedup, merge, metrics, quality, validation
-from adledger.operators.typing import processed_events
+from adledger.operators.events import processed_events
 from adledger.plans.ingest import LoadPaths, ingest, report_frame, run_load
 from adledger.plans.replay import replay_files
 from adledger.schema import EVENT_COLUMNS, LANDED_FIELDS, QUARANTINE_COLUMNS
