@@ -29,10 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for job outputs"
         )
-    folder = tempfile.mkdtemp(prefix="adledger-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adledger-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def spread_if_narrow(df: DataFrame) -> DataFrame:
