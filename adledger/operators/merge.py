@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.timestamps import utc_date
 from adledger.schema import EVENT_COLUMNS
+from adledger.session import bounded_broadcast
 
 COMPARED_FIELDS = [
     "entity_id",
@@ -75,7 +76,9 @@ def late_inserts(inserted: DataFrame, batches: DataFrame, late_after_days: int =
     winning line's ``batch_id``.
     """
 
-    files = batches.select("batch_id", "exporter", utc_date(F.col("received_at")).alias("_received"))
+    files = bounded_broadcast(
+        batches.select("batch_id", "exporter", utc_date(F.col("received_at")).alias("_received"))
+    )
     lag = F.datediff(F.col("_received"), F.col("event_date"))
     return (
         inserted.join(files, "batch_id")
