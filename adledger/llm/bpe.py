@@ -46,8 +46,10 @@ class PieceEncoder:
         self.library.no_padding()
         made = json.loads(self.library.to_str())
         self.special = [t["content"] for t in made["added_tokens"]]
-        named = re.search(r'"Split", "pattern": {"Regex": ("(?:[^"\\]|\\.)*")', json.dumps(made))
-        split = json.loads(named[1]) if named else BYTE_LEVEL_SPLIT
+        splitter = made["pre_tokenizer"]
+        steps = splitter.get("pretokenizers", [splitter])
+        named = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
+        split = named[0] if named else BYTE_LEVEL_SPLIT
         split = split.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9")
         self.parts = re.compile(split).findall
         self.lower = '"Lowercase"' in json.dumps(made["normalizer"])

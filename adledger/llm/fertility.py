@@ -35,8 +35,10 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 # A measure is odd when it leaves the middle half of its group by this many
 # times the half's width, and by no less than the floor beside its name.
-FENCE = 4.0
-MEASURES = {"chars_per_token": 0.35, "byte_share": 0.02, "token_entropy": 0.05}
+FENCE = 2.0
+MEASURES = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.02}
+# Quartiles of few documents are unsure, so small groups get wider bands.
+UNSURE = 5.0
 LONGS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 
 
@@ -111,12 +113,13 @@ def fertility(documents: DataFrame, bpe_path: str, piece_path: str, keep=("doc_i
 def fertility_bands(measured: DataFrame, by: list[str], fence: float = FENCE) -> DataFrame:
     """The accepted range of each measure per group of ``by``, from all its documents."""
     quartiles = measured.where(F.col("n_tokens") > 0).groupBy(*by).agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES)
+        (1 + UNSURE / F.sqrt(F.count("*"))).alias("wider"),
+        *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES),
     )
     bands = []
     for name, floor in MEASURES.items():
-        low, high = F.col(name)[0], F.col(name)[2]
-        reach = F.greatest(F.lit(fence) * (high - low), F.lit(floor))
+        low, high = F.col(name)[0], F.col(name)[1]
+        reach = F.col("wider") * F.greatest(fence * (high - low), F.lit(floor))
         bands += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
     return quartiles.select(*by, *bands)
 
@@ -128,12 +131,12 @@ def quality_rules(
 
     ``base_failed`` marks short texts (under 20 words) and texts with over 30 % of
     words in repeated 8-word windows.  The others are kept when every measure lies
-    in the band of their language and length class (powers of four of the token
+    in the band of their language and length class (powers of two of the token
     count).  A null language is a group of its own.  Repeated rows are judged each.
     """
     measured = stored(
         fertility(documents, bpe_path, piece_path, ["doc_id", "lang"]).withColumn(
-            "length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) / 2)
+            "length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
         ),
         "fertility",
     )
