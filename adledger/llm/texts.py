@@ -99,7 +99,7 @@ class Remembered(dict):
     @contextmanager
     def having(self, groups: Iterable[list]) -> Iterator[Callable]:
         """Look-up that knows every key of ``groups`` while the context is open."""
-        new = list(set().union(*groups).difference(self))
+        new = [key for key in set().union(*groups) if key not in self]
         self.update(zip(new, self.compute(new)))
         yield self.__getitem__
         while len(self) > self.limit:
