@@ -4,6 +4,7 @@ A token folder holds ``dictionary`` (one row: a zstandard dictionary trained on
 serialised id arrays, and its hash) and ``blocks``.  A block is a run of documents in
 doc_id order: each document's ids compressed by itself with the shared dictionary, one
 after another in ``frames``, and beside it the doc_ids, token counts and end offsets.
+``starts`` says how many ids come before each block.
 A reader finds a document by the offsets and unpacks nothing else.  Short documents
 compress well because the dictionary already holds their common runs of ids.
 """
@@ -35,6 +36,7 @@ BLOCKS = (
     "part int, block int, dictionary string, doc_ids array<bigint>, "
     "n_tokens array<bigint>, ends array<bigint>, frames binary"
 )
+STARTS = "part int, block int, start bigint"
 
 
 def _encode(path: str):
@@ -144,6 +146,22 @@ def write_token_files(
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id")
     packed = ordered.sortWithinPartitions("doc_id").mapInArrow(pack, BLOCKS)
     packed.write.parquet(f"{folder}/blocks")
+    _block_starts(spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")).write.parquet(
+        f"{folder}/starts"
+    )
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """The number of ids before each block: those of earlier parts, then of earlier blocks."""
+    ids = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
+    sizes = blocks.select("part", "block", ids.alias("ids"))
+    parts = sizes.groupBy("part").agg(F.sum("ids").alias("ids"))
+    upto = F.sum("ids").over(Window.orderBy("part"))
+    before = parts.select("part", (upto - F.col("ids")).alias("before"))
+    own = F.sum("ids").over(Window.partitionBy("part").orderBy("block"))
+    return sizes.join(before, "part").select(
+        "part", "block", (F.col("before") + own - F.col("ids")).alias("start")
+    )
 
 
 def read_token_files(
@@ -159,15 +177,7 @@ def read_token_files(
     rows = spark.read.parquet(f"{folder}/dictionary").collect()
     kept = {row.hash: (row.width, bytes(row.data)) for row in rows}
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
-    ids = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
-    sizes = blocks.select("part", "block", ids.alias("ids"))
-    parts = sizes.groupBy("part").agg(F.sum("ids").alias("ids"))
-    upto = F.sum("ids").over(Window.orderBy("part"))
-    before = parts.select("part", (upto - F.col("ids")).alias("before"))
-    own = Window.partitionBy("part").orderBy("block")
-    starts = sizes.join(before, "part").select(
-        "part", "block", (F.col("before") + F.sum("ids").over(own) - F.col("ids")).alias("start")
-    )
+    starts = spark.read.schema(STARTS).parquet(f"{folder}/starts")
     if doc_ids is not None:
         blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids))))
     wanted = None if doc_ids is None else set(doc_ids)
