@@ -22,7 +22,7 @@ from adledger.sources.landing import read_table
 
 SHARPNESS = 1.5
 # Lattice edges a worker remembers; later units are forgotten after their slice of texts.
-REMEMBERED_EDGES = 6_000_000
+REMEMBERED_EDGES = 3_000_000
 CHARACTER = 1 << 21
 
 

@@ -92,7 +92,7 @@ class Remembered(dict):
     kept up to ``limit``: frequent ones come early, so most look-ups hit.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 500_000):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 350_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
