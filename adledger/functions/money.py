@@ -18,6 +18,12 @@ def exact_cost(col: Column) -> Column:
     return col.cast(MONEY)
 
 
+def cost_sum(col: Column) -> Column:
+    """The exact sum of double costs, or null when a cost or the sum has over 20 digits."""
+    exact = col.try_cast(MONEY)
+    return F.when(F.count_if(col.isNotNull() & exact.isNull()) == 0, F.try_sum(exact))
+
+
 def cents(col: Column) -> Column:
     """A decimal sum rounded half up to cents, returned as a double."""
     return F.round(col, 2).cast("double")

@@ -38,6 +38,18 @@ def number_text(col: Column) -> Column:
     return F.when(is_number(col), F.btrim(col, F.lit(_OUTER_SPACE)))
 
 
+def _is_whole(text: Column) -> Column:
+    """Whether number text has no digit but zero after its point, however small it is."""
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("double")
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    decimals = F.length(digits) - F.length(F.substring_index(mantissa, ".", 1))
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    return (zeros == F.length(digits)) | (
+        decimals - F.coalesce(exponent, F.lit(0.0)) - zeros <= 0
+    )
+
+
 def count_from_text(text: Column) -> Column:
     """Number text as bigint when it is whole and fits 64 bits, else null.
 
@@ -45,7 +57,7 @@ def count_from_text(text: Column) -> Column:
     ``120.0`` go through the exact decimal parse.
     """
     exact = text.try_cast(_EXACT)
-    whole = (exact == F.floor(exact)) & exact.between(_LONG_MIN, _LONG_MAX)
+    whole = _is_whole(text) & exact.between(_LONG_MIN, _LONG_MAX)
     return F.coalesce(text.try_cast("bigint"), F.when(whole, exact.cast("bigint")))
 
 
@@ -62,8 +74,10 @@ def greater_from_text(left: Column, right: Column) -> Column:
     decimals, or as doubles beyond 38 digits.
     """
     whole = left.try_cast("bigint") > right.try_cast("bigint")
-    exact = left.try_cast(_EXACT) > right.try_cast(_EXACT)
     approx = left.try_cast("double") > right.try_cast("double")
+    a, b = left.try_cast(_EXACT), right.try_cast(_EXACT)
+    # Values that differ beyond the decimal's last place still differ as doubles.
+    exact = F.when(a == b, approx).otherwise(a > b)
     return F.coalesce(whole, exact, approx, F.lit(False))
 
 

@@ -32,6 +32,11 @@ def null_if_token(col: Column) -> Column:
     return F.when(~col.isin(NULL_TOKENS), col)
 
 
+def has_no_text(col: Column) -> Column:
+    """True when the field is null or only white space; ``NA`` is text here."""
+    return col.isNull() | col.rlike(_BLANK)
+
+
 def is_blank(col: Column) -> Column:
     """True when the field is null, a null token, or only white space."""
     text = null_if_token(col)

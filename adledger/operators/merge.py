@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.timestamps import utc_date
 from adledger.schema import EVENT_COLUMNS
-from adledger.session import bounded_broadcast
+from adledger.session import measured
 
 COMPARED_FIELDS = [
     "entity_id",
@@ -28,8 +28,14 @@ COMPARED_FIELDS = [
 
 
 def new_events(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """Winners whose ``event_id`` does not occur anywhere in ``stored``."""
-    return winners.join(stored.select("event_id"), "event_id", "left_anti")
+    """Winners whose ``event_id`` does not occur anywhere in ``stored``.
+
+    The stored ids are first reduced to the batch's, so a small batch never makes
+    the history move.
+    """
+    winners = measured(winners)
+    known = stored.select("event_id").join(winners.select("event_id"), "event_id", "left_semi")
+    return winners.join(known, "event_id", "left_anti")
 
 
 def incremental_merge(stored: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -54,9 +60,11 @@ def stored_conflicts(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``winners`` are typed processed rows carrying ``batch_id`` and ``line_no``.
     """
-    joined = winners.alias("in").join(
-        stored.select("event_id", *COMPARED_FIELDS).alias("st"), "event_id"
+    winners = measured(winners)
+    held = stored.select("event_id", *COMPARED_FIELDS).join(
+        winners.select("event_id"), "event_id", "left_semi"
     )
+    joined = winners.alias("in").join(held.alias("st"), "event_id")
     differing = F.filter(
         F.array(*[_differs(name) for name in COMPARED_FIELDS]), lambda x: x.isNotNull()
     )
@@ -76,9 +84,8 @@ def late_inserts(inserted: DataFrame, batches: DataFrame, late_after_days: int =
     winning line's ``batch_id``.
     """
 
-    files = bounded_broadcast(
-        batches.select("batch_id", "exporter", utc_date(F.col("received_at")).alias("_received"))
-    )
+    received = utc_date(F.col("received_at")).alias("_received")
+    files = batches.select("batch_id", "exporter", received)
     lag = F.datediff(F.col("_received"), F.col("event_date"))
     return (
         inserted.join(files, "batch_id")

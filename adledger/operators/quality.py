@@ -2,37 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.money import cents, exact_cost
+from adledger.functions.money import cents, cost_sum
 from adledger.functions.rates import safe_ratio
-from adledger.functions.text import is_blank
+from adledger.functions.text import has_no_text
 from adledger.functions.timestamps import utc_date, utc_iso_text
 from adledger.schema import REPORT_COLUMNS
 
 
-# Largest number of incoming ids broadcast to probe the stored ids in place.
-ID_BROADCAST_LIMIT = 2_000_000
-
-
-def flag_stored(
-    winners: DataFrame, stored: DataFrame, broadcast_limit: int = ID_BROADCAST_LIMIT
-) -> DataFrame:
+def flag_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """Winners with ``_stored`` true when their id is already in the dataset, else null.
 
-    Only ``event_id`` of the dataset is read.  When the batch's ids are proven
-    few (a row count under ``broadcast_limit``), they are broadcast and the
-    stored ids are probed where they lie, so the history is scanned but never
-    shuffled and only the matching ids move.  Otherwise both sides are
-    shuffled on ``event_id``.  Both the report counts and the rows to append
-    come from this one result.
+    Only ``event_id`` of the dataset is read, and reduced to the batch's ids before it
+    meets the winners.  ``winners`` should be cached and filled: Spark then knows the
+    bytes of its ids, and probes the stored ids where they lie when those are few.
+    Both the report counts and the rows to append come from this one result.
     """
-    batch_ids = winners.select("event_id")
-    if batch_ids.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        matched = stored.select("event_id").join(F.broadcast(batch_ids), "event_id", "left_semi")
-    else:
-        matched = stored.select("event_id")
+    matched = stored.select("event_id").join(winners.select("event_id"), "event_id", "left_semi")
     return winners.join(matched.withColumn("_stored", F.lit(True)), "event_id", "left")
 
 
@@ -77,18 +65,24 @@ def load_counts(tagged: DataFrame, flagged: DataFrame, stored: DataFrame) -> Dat
         F.count_if(F.col("_kind") == "winner").alias("records_after_deduplication"),
         F.count_if(F.col("_kind") == "stored").alias("records_existing"),
         F.count_if(F.col("_new")).alias("records_inserted"),
-        F.coalesce(F.sum(F.when(kept, F.col("impressions"))), F.lit(0))
-        .cast("bigint")
-        .alias("total_impressions"),
-        F.coalesce(F.sum(F.when(kept, F.col("clicks"))), F.lit(0)).cast("bigint").alias("total_clicks"),
-        F.coalesce(cents(F.sum(F.when(kept, exact_cost(F.col("cost"))))), F.lit(0.0)).alias(
-            "total_cost"
-        ),
+        # A count total beyond 64 bits is null; a cost total beyond exact decimals is a
+        # sum of doubles.  Neither stops a load.
+        _count_total(F.when(kept, F.col("impressions"))).alias("total_impressions"),
+        _count_total(F.when(kept, F.col("clicks"))).alias("total_clicks"),
+        F.coalesce(
+            cents(cost_sum(F.when(kept, F.col("cost")))),
+            F.sum(F.when(kept, F.col("cost"))),
+            F.lit(0.0),
+        ).alias("total_cost"),
         F.min(F.when(kept, F.col("event_timestamp"))).alias("_min_ts"),
         F.max(F.when(kept, F.col("event_timestamp"))).alias("_max_ts"),
     )
 
 
+def _count_total(values: Column) -> Column:
+    return F.when(F.count(values) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(values))
+
+
 _MEASURES = [
     ("impressions", "bigint"),
     ("clicks", "bigint"),
@@ -151,7 +145,7 @@ def integrity_check(events: DataFrame) -> DataFrame:
         return F.coalesce(condition, F.lit(True)) | F.greatest(*[c.isNull() for c in used])
 
     row_checks = [
-        is_blank(F.col("event_id")),
+        has_no_text(F.col("event_id")),
         failing((imp < 0) | (clk < 0) | (cost < 0), imp, clk, cost),
         failing(clk > imp, clk, imp),
         failing(date != utc_date(ts), date, ts),

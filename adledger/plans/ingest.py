@@ -29,6 +29,7 @@ from adledger.operators.events import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
 from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
 from adledger.sources.dataset import (
+    path_exists,
     append_events,
     has_data_files,
     read_dataset,
@@ -45,6 +46,8 @@ class LoadPaths:
     dataset: str
     quarantine: str
     report: str
+    # Where inserted events are recorded once more, for readers that follow them live.
+    inserted: str | None = None
 
 
 @dataclass
@@ -64,14 +67,15 @@ class LoadRun:
     def write_quarantine(self) -> None:
         write_quarantine(quarantine_rows(self.tagged), self.paths.quarantine)
 
-    def stored(self) -> DataFrame:
+    def stored(self, all_columns: bool = False) -> DataFrame:
         """The dataset as it stands now (empty before a first load)."""
-        return read_dataset_or_empty(self.spark, self.paths.dataset)
+        return read_dataset_or_empty(self.spark, self.paths.dataset, all_columns)
 
     def _flagged(self) -> DataFrame:
         # Winners joined once with the stored ids; counts and the append share it.
         if self.flagged is None:
             if has_data_files(self.spark, self.paths.dataset):
+                self.winners.count()  # fills the cache, so the join is planned by its bytes
                 flagged = flag_stored(self.winners, self.stored())
             else:
                 # A first load: nothing is stored, so no id can match.
@@ -89,6 +93,11 @@ class LoadRun:
         fresh = self._flagged().filter(F.col("_stored").isNull())
         return fresh.select(*EVENT_COLUMNS)
 
+    def record_inserted(self) -> None:
+        """Write the new events to the record, unless an interrupted attempt has done so."""
+        if self.paths.inserted and not path_exists(self.spark, f"{self.paths.inserted}/_SUCCESS"):
+            self.inserted_events().write.mode("overwrite").parquet(self.paths.inserted)
+
     def append(self) -> None:
         append_events(self.inserted_events(), self.paths.dataset)
 
@@ -144,13 +153,17 @@ def finish_load(run: LoadRun, allow_empty: bool = False, mode: str = "append") -
         if empty and not allow_empty:
             raise NoValidEventsError()
         if mode == "replace" and not empty:
-            merged = run.stored().unionByName(run.inserted_events())
+            merged = run.stored(all_columns=True).unionByName(
+                run.inserted_events(), allowMissingColumns=True
+            )
+            run.record_inserted()
             replace_dataset(run.spark, merged, run.paths.dataset)
         elif counts["records_inserted"] > 0:
+            run.record_inserted()
             run.append()
-        report = run.report(counts)
-        write_report(report, run.paths.report)
-        return report.collect()[0].asDict()
+        report = run.report(counts).collect()[0].asDict()
+        write_report(report_frame(run.spark, report), run.paths.report)
+        return report
     finally:
         run.release()
 

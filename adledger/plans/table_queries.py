@@ -38,7 +38,8 @@ RANGE_LAST_DATE = "2025-04-30"
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "stored_events").select(*EVENT_COLUMNS)
+    path = f"{tables_dir.rstrip('/')}/stored_events.parquet"
+    return ds.read_dataset(spark, path).select(*EVENT_COLUMNS)
 
 
 def landed_field_lines(
@@ -100,7 +101,9 @@ def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected landed lines with their landed text and reasons."""
-    return validation.quarantine_rows(tagged_field_lines(spark, tables_dir))
+    rows = validation.quarantine_rows(tagged_field_lines(spark, tables_dir))
+    write_quarantine(rows, work_paths(spark, "quarantine_rows", None).quarantine)
+    return rows
 
 
 def strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,17 +209,10 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the load, then the merged dataset with an ``inserted`` flag per row.
-
-    Only the inserted rows are appended to storage; the flag marks ids that
-    were not in the dataset before the load.
-    """
-    paths = work_paths(spark, "incremental_merge", tables_dir)
-    run_load(spark, landed_field_lines(spark, tables_dir, drop_copies=False), paths)
-    merged = ds.read_dataset(spark, paths.dataset)
-    before = stored_table(spark, tables_dir).select("event_id", F.lit(False).alias("inserted"))
-    flagged = merged.join(before, "event_id", "left")
-    return flagged.select(*EVENT_COLUMNS, F.coalesce("inserted", F.lit(True)).alias("inserted"))
+    """Stored events as they are, plus the landed events that are new, flagged ``inserted``."""
+    stored = stored_table(spark, tables_dir)
+    fresh = merge.new_events(winning_lines(spark, tables_dir), stored)
+    return merge.incremental_merge(stored, fresh)
 
 
 # ---- loads -----------------------------------------------------------------------------

@@ -1,15 +1,15 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and measured joins."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest row count a metadata side (one row per landed file) may have to be broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Inputs with fewer splits than this are spread over more cores.
+FEW_SPLITS = 8
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,15 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer partitions.
+    """Spread rows of an input with only a few splits over the cluster's cores.
 
-    ``df`` must be a plain scan (no shuffle in its plan), so counting its
-    partitions starts no job.  Large inputs already come in many splits and are
-    returned unchanged; a small file with few row groups is spread so the
-    CPU-heavy steps after it use every core.
+    ``df`` must be a plain scan, so counting its partitions starts no job.  A few
+    splits hold a gigabyte at most, so the extra shuffle stays small on any cluster,
+    and the CPU-heavy steps after it use every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 
@@ -66,11 +65,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/adledger-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` cached and filled, so Spark plans its joins by its measured bytes.
 
-    Above the bound the frame is returned as is, so Spark plans a shuffle join
-    (adaptive execution still converts it at run time when it turns out small).
+    For results that later steps read again, such as one row per landed file: when the
+    measured size is small Spark broadcasts it, and otherwise it shuffles both sides.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adledger.schema import EVENT_COLUMNS, EVENT_SCHEMA, PARTITION_COLUMN, DataNotReadyError
 
@@ -59,11 +60,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def read_dataset(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read the processed dataset from a date-partitioned folder or a single Parquet file.
 
     Raises :class:`DataNotReadyError` when the path is missing or holds no data
-    files.  ``merge_schema`` also discovers extra columns beyond the known ones.
+    files.  Columns beyond the known ones are kept, also where only some files have them;
+    without ``merge_schema`` the file footers are not read and only known columns are.
     """
     if not has_data_files(spark, path):
         raise DataNotReadyError(f"data not ready: no processed events at {path}")
@@ -72,15 +74,18 @@ def read_dataset(spark: SparkSession, path: str, merge_schema: bool = False) ->
         df = spark.read.parquet(path)
         return df.select(*_known_first(df.columns))
     if merge_schema:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        extra = [f for f in found if f.name not in EVENT_COLUMNS]
+        schema = T.StructType([*EVENT_SCHEMA, *extra])
+        df = spark.read.schema(schema).parquet(path)
         return df.select(*_known_first(df.columns))
     return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
-def read_dataset_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def read_dataset_or_empty(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """The dataset at ``path``, or an empty frame with the event schema when none exists."""
     try:
-        return read_dataset(spark, path)
+        return read_dataset(spark, path, merge_schema)
     except DataNotReadyError:
         return spark.createDataFrame([], EVENT_SCHEMA)
 
@@ -182,7 +187,11 @@ def compact_dataset(spark: SparkSession, path: str) -> str:
         old = _path(spark, f"{path.rstrip('/')}/{name}")
         if fs.exists(old) and not fs.rename(old, _path(spark, f"{replaced}/{name}")):
             raise OSError(f"could not move {name} aside; it keeps its old files")
-        if not fs.rename(status.getPath(), old):
-            fs.rename(_path(spark, f"{replaced}/{name}"), old)
-            raise OSError(f"could not move the compacted {name} in; old files restored")
+        try:
+            if not fs.rename(status.getPath(), old):
+                raise OSError(f"could not move the compacted {name} in; old files restored")
+        except Exception:
+            if not fs.exists(old):
+                fs.rename(_path(spark, f"{replaced}/{name}"), old)
+            raise
     return replaced

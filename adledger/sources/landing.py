@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators.contract import accepted_batches
 from adledger.schema import LANDED_FIELDS
-from adledger.session import bounded_broadcast, spread_if_narrow
+from adledger.session import spread_if_narrow
 
 LINE_COLUMNS = ["batch_id", "line_no", "received_at"] + LANDED_FIELDS + ["malformed", "line"]
 ARRIVAL_ORDER = ["received_at", "batch_id", "line_no"]
@@ -39,9 +39,7 @@ def field_lines(raw_events: DataFrame, batches: DataFrame, drop_copies: bool = T
     keys and dedups its few rejected lines itself, so the wide rows are
     shuffled once (by event id) instead of twice.
     """
-    accepted = bounded_broadcast(
-        accepted_batches(batches, "fields").select("batch_id", "received_at")
-    )
+    accepted = accepted_batches(batches, "fields").select("batch_id", "received_at")
     if not drop_copies:
         raw_events = spread_if_narrow(raw_events)
     lines = raw_events.join(accepted, "batch_id")

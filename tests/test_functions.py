@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from adledger.sources.csv_text import split_fields
 from adledger.functions.numbers import cost_value, count_value, number_greater
 from adledger.functions.text import is_blank, null_if_token
 from adledger.functions.timestamps import parse_event_time, utc_date, utc_iso_text
@@ -126,3 +127,23 @@ def test_utc_text_fraction_only_when_present(spark):
         "2025-01-01T00:00:00+00:00",
         "2025-01-03T10:11:12.000500+00:00",
     ]
+
+
+def test_counts_are_whole_by_their_digits(spark):
+    texts = ["1e-30", "1.0000000000000000000001", "0.000e-50", "1200e-2", "12.50e1", "1.25e1", "7.000", "5e-1"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").select(count_value(F.col("t")))
+    assert [r[0] for r in frame.collect()] == [None, None, 0, 12, 125, None, 7, None]
+    pair = spark.createDataFrame([("1e-30", "0")], "a string, b string")
+    assert pair.select(number_greater(F.col("a"), F.col("b"))).first()[0]
+
+
+def test_csv_fields_of_any_length(spark):
+    long = "x," * 50_000
+    lines = {
+        f'"{long}",b': [long, "b"],
+        '"a"b,c': ['"a"b', "c"],
+        '"say ""hi""",,d': ['say "hi"', "", "d"],
+        "": [""],
+    }
+    frame = spark.createDataFrame([(t,) for t in lines], "t string").select(split_fields(F.col("t")))
+    assert [r[0] for r in frame.collect()] == list(lines.values())

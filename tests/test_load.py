@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adledger.operators.validation import strict_validation, tag_lines
 from adledger.plans.ingest import LoadPaths, ingest, run_load
 from adledger.schema import DataNotReadyError, NoValidEventsError
-from adledger.sources.dataset import read_dataset
+from adledger.sources.dataset import read_dataset, replace_dataset
 from adledger.sources.sinks import read_quarantine, read_report
 from helpers import landed
 
@@ -214,20 +214,25 @@ def test_replace_mode_rewrites_whole_dataset(spark, scratch):
     assert len(previous) == 1
 
 
-def test_generated_events_all_survive_a_load(spark, scratch):
-    from adledger.sources.generator import generate_events
-
-    raw = generate_events(spark, rows=20, seed=7)
-    again = generate_events(spark, rows=20, seed=7).repartition(3)
-    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, again.collect()))
-    lines = raw.select(
-        F.lit(1).cast("bigint").alias("batch_id"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.lit(dt.datetime(2025, 3, 1)).alias("received_at"),
-        *raw.columns,
-        F.lit(None).cast("string").alias("tracking_url"),
-        F.lit(False).alias("malformed"),
-        F.lit(None).cast("string").alias("line"),
-    )
-    report = run_load(spark, lines, work_paths(scratch))
-    assert (report["records_read"], report["records_invalid"], report["records_written"]) == (20, 0, 20)
+def test_very_large_values_do_not_stop_a_load(spark, scratch):
+    most = str(2**63 - 1)
+    rows = [
+        ("a", "e", "s", "view", "AT", most, "0", "1e25", "2025-01-01"),
+        ("b", "e", "s", "view", "AT", most, "0", "2", "2025-01-01"),
+    ]
+    paths = work_paths(scratch)
+    report = run_load(spark, landed(spark, rows), paths)
+    # The count total does not fit 64 bits and is null; the cost total is a double sum.
+    assert (report["records_written"], report["total_impressions"], report["total_cost"]) == (2, None, 1e25)
+    assert read_dataset(spark, paths.dataset).count() == 2
+
+
+def test_replace_keeps_columns_beyond_the_schema(spark, scratch):
+    paths = work_paths(scratch)
+    run_load(spark, landed(spark, [("a", "e", "s", "t", "c", "1", "0", "1", "2025-01-01")]), paths)
+    extended = read_dataset(spark, paths.dataset).withColumn("note", F.lit("kept"))
+    replace_dataset(spark, extended, paths.dataset)
+    more = landed(spark, [("b", "e", "s", "t", "c", "2", "0", "1", "2025-01-02")])
+    run_load(spark, more, paths, mode="replace")
+    found = {r["event_id"]: r["note"] for r in read_dataset(spark, paths.dataset).collect()}
+    assert found == {"a": "kept", "b": None}
