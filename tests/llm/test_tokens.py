@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -93,14 +94,13 @@ def test_quality_rules(spark, documents, vocabulary):
     assert (rows[4].n_words, rows[4].base_failed, rows[4].kept) == (0, True, False)
     assert rows[6].kept and not rows[6].base_failed
     assert rows[7].n_dup_lines == 1999 and rows[7].n_repeat_words == rows[7].n_words
-    words = "the river runs past quiet mills and a bridge of stone".split()
-    prose = [
-        (i, " ".join(f"{w} town{i * k % 7}" for k, w in enumerate(words)), "en") for i in range(60)
-    ]
+    words = "the river runs past quiet mills and a bridge of stone near our old town hall".split()
+    draw = random.Random(1)
+    prose = [(i, " ".join(draw.choices(words, k=40)), "en") for i in range(200)]
     noise = [(99, " ".join(f"${i}%" for i in range(20)), "en")]
     mixed = spark.createDataFrame(prose + noise, "doc_id long, text string, lang string")
     judged = {r.doc_id: r for r in fertility.quality_rules(mixed, *paths).collect()}
-    assert not judged[99].kept and all(judged[i].kept for i in range(60))
+    assert not judged[99].kept and all(judged[i].kept for i, *_ in prose)
 
 
 def test_repeated_words_counts_overlapping_windows_once():
