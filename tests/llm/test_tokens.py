@@ -96,11 +96,11 @@ def test_quality_rules(spark, documents, vocabulary):
     assert rows[7].n_dup_lines == 1999 and rows[7].n_repeat_words == rows[7].n_words
     words = "the river runs past quiet mills and a bridge of stone near our old town hall".split()
     draw = random.Random(1)
-    prose = [(i, " ".join(draw.choices(words, k=40)), "en") for i in range(200)]
-    noise = [(99, " ".join(f"${i}%" for i in range(20)), "en")]
+    prose = [(i, " ".join(draw.choices(words, k=45)), "en") for i in range(200)]
+    noise = [(-1, " ".join(f"${i}%" for i in range(20)), "en")]
     mixed = spark.createDataFrame(prose + noise, "doc_id long, text string, lang string")
     judged = {r.doc_id: r for r in fertility.quality_rules(mixed, *paths).collect()}
-    assert not judged[99].kept and all(judged[i].kept for i, *_ in prose)
+    assert not judged[-1].kept and all(judged[i].kept for i, *_ in prose)
 
 
 def test_repeated_words_counts_overlapping_windows_once():
