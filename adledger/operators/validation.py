@@ -15,9 +15,11 @@ from adledger.functions.numbers import (
     greater_from_text,
     number_text,
 )
+from adledger.functions.rates import safe_ratio
 from adledger.functions.text import is_blank
 from adledger.functions.timestamps import with_event_time
 from adledger.operators.contract import missing_columns, missing_message
+from adledger.operators.dedup import first_valid
 from adledger.schema import QUARANTINE_COLUMNS
 
 # Quarantine labels, in the order they are joined.
@@ -150,6 +152,36 @@ def rejections_by_file(tagged: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def exporter_quality(tagged: DataFrame, batches: DataFrame, refused: DataFrame) -> DataFrame:
+    """Share of rejected and of repeated lines per exporter, over all of its files.
+
+    A valid line repeats when an earlier valid line, of any exporter, has its event id.
+    ``refused`` names the files (``batch_id``) that the column contract refuses; their
+    lines are not in ``tagged``.  An exporter with only such files has shares of 0.0.
+    """
+    lines = tagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("rejection_reason") != "").alias("rejected"),
+    )
+    firsts = first_valid(valid_lines(tagged)).groupBy("batch_id").agg(F.count("*").alias("firsts"))
+    marked = refused.select("batch_id", F.lit(1).alias("refused"))
+    files = batches.select("batch_id", "exporter")
+    for counted in (marked, lines, firsts):
+        files = files.join(counted, "batch_id", "left")
+    sums = files.fillna(0).groupBy("exporter").agg(
+        F.count("*").alias("files"),
+        F.sum("refused").alias("refused_files"),
+        F.sum("lines").alias("lines"),
+        F.sum("rejected").alias("rejected_lines"),
+        F.sum(F.col("lines") - F.col("rejected") - F.col("firsts")).alias("duplicate_lines"),
+    )
+    return sums.select(
+        "*",
+        safe_ratio(F.col("rejected_lines"), F.col("lines")).alias("rejected_share"),
+        safe_ratio(F.col("duplicate_lines"), F.col("lines")).alias("duplicate_share"),
+    )
+
+
 def _strict_flags(typed: DataFrame) -> list[Column]:
     """One boolean per strict check, in :data:`STRICT_CHECKS` order."""
     imp, clk, cst = F.col("impressions_value"), F.col("clicks_value"), F.col("cost_value")

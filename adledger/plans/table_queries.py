@@ -164,6 +164,15 @@ def quarantine_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def exporter_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected and repeated lines per exporter, over parsed and CSV text files."""
+    batches = read_table(spark, tables_dir, "batches")
+    lines = landed_field_lines(spark, tables_dir).unionByName(landed_text_lines(spark, tables_dir))
+    return validation.exporter_quality(
+        validation.tag_lines(lines), batches, contract.contract_check(batches)
+    )
+
+
 def text_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of CSV text files, raw line and reasons (malformed last)."""
     tagged = validation.tag_lines(landed_text_lines(spark, tables_dir))

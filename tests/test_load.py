@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from adledger.operators.validation import strict_validation, tag_lines
+from adledger.operators.validation import exporter_quality, strict_validation, tag_lines
 from adledger.plans.ingest import LoadPaths, ingest, run_load
 from adledger.schema import DataNotReadyError, NoValidEventsError
 from adledger.sources.dataset import read_dataset, replace_dataset
@@ -236,3 +236,19 @@ def test_replace_keeps_columns_beyond_the_schema(spark, scratch):
     run_load(spark, more, paths, mode="replace")
     found = {r["event_id"]: r["note"] for r in read_dataset(spark, paths.dataset).collect()}
     assert found == {"a": "kept", "b": None}
+
+
+def test_exporters_are_scored_over_all_their_files(spark):
+    def row(key, day="2025-01-01"):
+        return (key, "e", "s", "view", "AT", "1", "0", "1", day)
+
+    one = landed(spark, [row("a"), row("a"), row("x", "bad-date")], 1)
+    two = landed(spark, [row("a"), row("b")], 2)
+    batches = spark.createDataFrame([(1, "p"), (2, "q"), (3, "q"), (4, "r")], "batch_id long, exporter string")
+    refused = spark.createDataFrame([(3,), (4,)], "batch_id long")
+    found = exporter_quality(tag_lines(one.union(two)), batches, refused).orderBy("exporter")
+    assert [tuple(r) for r in found.collect()] == [
+        ("p", 1, 0, 3, 1, 1, 1 / 3, 1 / 3),
+        ("q", 2, 1, 2, 0, 1, 0.0, 0.5),
+        ("r", 1, 1, 0, 0, 0, 0.0, 0.0),
+    ]
