@@ -13,6 +13,7 @@ from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +28,9 @@ FREQUENT_PIECES = 20_000
 # A task forgets its rare pieces when it holds this many.
 COUNTED_PIECES = 500_000
 TOKEN_LIMIT = 512
+# Summaries merged in one group, and rounds: enough for 64 ** 4 tasks.
+MERGED = 64
+MERGE_ROUNDS = 4
 
 
 def _top(counts: Counter, size: int) -> dict:
@@ -38,7 +42,7 @@ def frequent_pieces(documents: DataFrame, size: int = FREQUENT_PIECES) -> list[s
     """About the ``size`` most frequent pieces of all texts.
 
     Each task counts its own texts and hands on one bounded summary row; summaries
-    are merged in two rounds.  The result only decides what is looked up fastest.
+    are merged a few dozen at a time, round by round.  The result only decides what is looked up fastest.
     """
     summary = "part int, piece array<string>, n array<bigint>"
 
@@ -54,7 +58,7 @@ def frequent_pieces(documents: DataFrame, size: int = FREQUENT_PIECES) -> list[s
         best = _top(counts, size)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([hash(tuple(best["piece"][:50])) % 1009], pa.int32()),
+                pa.array([TaskContext.get().partitionId() // MERGED], pa.int32()),
                 pa.array([best["piece"]], pa.list_(pa.string())),
                 pa.array([best["n"]], pa.list_(pa.int64())),
             ],
@@ -67,11 +71,13 @@ def frequent_pieces(documents: DataFrame, size: int = FREQUENT_PIECES) -> list[s
             for piece, times in zip(pieces, n):
                 counts[piece] += int(times)
         best = _top(counts, size)
-        return pd.DataFrame({"part": [0], "piece": [best["piece"]], "n": [best["n"]]})
+        above = int(rows["part"].iloc[0]) // MERGED
+        return pd.DataFrame({"part": [above], "piece": [best["piece"]], "n": [best["n"]]})
 
     parts = documents.select("text").mapInArrow(summarise, summary)
-    merged = parts.groupBy("part").applyInPandas(merge, summary)
-    final = merged.groupBy("part").applyInPandas(merge, summary).select("piece").first()
+    for _ in range(MERGE_ROUNDS):
+        parts = parts.groupBy("part").applyInPandas(merge, summary)
+    final = parts.select("piece").first()
     return list(final[0]) if final else []
 
 
