@@ -55,12 +55,12 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     answered = hops[0].select(F.col("parent").alias("node")) if hops else links.select("node")
     leaves = messages.select("node").distinct().join(answered, "node", "left_anti")
     leaves = leaves.join(hop.select("node"), "node", "left_anti")  # left over: circles
-    paths = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up"))
+    paths = stored(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up")), "paths")
     for power in reversed(range(len(hops))):
         higher = paths.join(hops[power], "node").select(
             "leaf", F.col("parent").alias("node"), (F.col("up") + (1 << power)).alias("up")
         )
-        paths = paths.union(higher)
+        paths = stored(paths.union(higher), "paths")  # else the plan doubles each time
     return paths
 
 
@@ -72,7 +72,7 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     text) from the root down; null roles and texts are empty.  Only repeated rows of a
     node are repeated turns.
     """
-    paths = stored(root_to_leaf_paths(messages), "paths")
+    paths = root_to_leaf_paths(messages)
     scored = paths.join(messages.select("node", "tree", "score"), "node")
     ranked = scored.groupBy("leaf").agg(
         F.min("tree").alias("tree"), F.avg(F.coalesce("score", F.lit(0.0))).alias("mean")
