@@ -91,9 +91,10 @@ _MEASURES = [
 ]
 
 
-def report_from_counts(counts: DataFrame) -> DataFrame:
-    """The 14-field report row from :func:`load_counts` output."""
+def report_from_counts(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 14-field report row from :func:`load_counts` output, after ``keep`` columns."""
     return counts.select(
+        *keep,
         "records_read",
         "records_valid",
         "records_invalid",
@@ -108,7 +109,7 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
         utc_iso_text(F.col("_min_ts")).alias("min_event_timestamp"),
         utc_iso_text(F.col("_max_ts")).alias("max_event_timestamp"),
         utc_iso_text(F.current_timestamp()).alias("generated_at"),
-    ).select(*REPORT_COLUMNS)
+    ).select(*keep, *REPORT_COLUMNS)
 
 
 INTEGRITY_CHECKS = [

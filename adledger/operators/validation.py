@@ -122,9 +122,9 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
     return tagged.filter((F.col("rejection_reason") != "") & _tagged_here()).drop("_task")
 
 
-def quarantine_rows(tagged: DataFrame) -> DataFrame:
+def quarantine_rows(tagged: DataFrame, columns: list[str] = QUARANTINE_COLUMNS) -> DataFrame:
     """Rejected lines with their landed text fields and reasons, one row per line."""
-    return rejected_lines(tagged).dropDuplicates(["batch_id", "line_no"]).select(*QUARANTINE_COLUMNS)
+    return rejected_lines(tagged).dropDuplicates(["batch_id", "line_no"]).select(*columns)
 
 
 def rejection_reason_counts(tagged: DataFrame) -> DataFrame:

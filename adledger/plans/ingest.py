@@ -27,7 +27,7 @@ from adledger.operators.dedup import first_valid
 from adledger.operators.quality import flag_stored, load_counts, report_from_counts
 from adledger.operators.events import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
-from adledger.schema import EVENT_COLUMNS, REPORT_SCHEMA, NoValidEventsError
+from adledger.schema import EVENT_COLUMNS, LOAD_QUARANTINE_COLUMNS, REPORT_SCHEMA, NoValidEventsError
 from adledger.sources.dataset import (
     path_exists,
     append_events,
@@ -62,10 +62,10 @@ class LoadRun:
     tagged: DataFrame
     winners: DataFrame
     flagged: DataFrame | None = None
-    owns_tagged: bool = True
 
     def write_quarantine(self) -> None:
-        write_quarantine(quarantine_rows(self.tagged), self.paths.quarantine)
+        rows = quarantine_rows(self.tagged, LOAD_QUARANTINE_COLUMNS)
+        write_quarantine(rows, self.paths.quarantine)
 
     def stored(self, all_columns: bool = False) -> DataFrame:
         """The dataset as it stands now (empty before a first load)."""
@@ -88,10 +88,10 @@ class LoadRun:
         row = load_counts(self.tagged, self._flagged(), self.stored()).collect()[0]
         return row.asDict()
 
-    def inserted_events(self) -> DataFrame:
-        """Winners whose id is not stored yet, as processed dataset rows."""
+    def inserted_events(self, *keep: str) -> DataFrame:
+        """Winners whose id is not stored yet, as processed dataset rows after ``keep`` columns."""
         fresh = self._flagged().filter(F.col("_stored").isNull())
-        return fresh.select(*EVENT_COLUMNS)
+        return fresh.select(*keep, *EVENT_COLUMNS)
 
     def record_inserted(self) -> None:
         """Write the new events to the record, unless an interrupted attempt has done so."""
@@ -107,8 +107,7 @@ class LoadRun:
 
     def release(self) -> None:
         self.winners.unpersist()
-        if self.owns_tagged:
-            self.tagged.unpersist()
+        self.tagged.unpersist()
         if self.flagged is not None:
             self.flagged.unpersist()
 
@@ -124,17 +123,10 @@ _COUNTS_SCHEMA = (
 def prepare_load(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> LoadRun:
     """Tag the landed lines and define the winners; the tagged lines are cached for the load."""
     tagged = tag_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    return prepare_tagged(spark, tagged, paths, owns_tagged=True)
-
-
-def prepare_tagged(
-    spark: SparkSession, tagged: DataFrame, paths: LoadPaths, owns_tagged: bool = False
-) -> LoadRun:
-    """A load of lines that are already tagged (for example one file of a cached batch)."""
     winners = processed_events(
         first_valid(valid_lines(tagged)), keep=("batch_id", "line_no")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    return LoadRun(spark, paths, tagged, winners, owns_tagged=owns_tagged)
+    return LoadRun(spark, paths, tagged, winners)
 
 
 def finish_load(run: LoadRun, allow_empty: bool = False, mode: str = "append") -> dict:

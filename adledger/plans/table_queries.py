@@ -176,9 +176,10 @@ def exporter_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of CSV text files, raw line and reasons (malformed last)."""
     tagged = validation.tag_lines(landed_text_lines(spark, tables_dir))
-    return validation.rejected_lines(tagged).select(
-        "batch_id", "line_no", "line", "rejection_reason"
-    )
+    columns = ["batch_id", "line_no", "line", "rejection_reason"]
+    rows = validation.rejected_lines(tagged).select(*columns)
+    write_quarantine(rows, work_paths(spark, "text_quarantine_rows", None).quarantine)
+    return rows
 
 
 # ---- deduplication and merge ---------------------------------------------------------

@@ -89,6 +89,8 @@ REPORT_SCHEMA = T.StructType(
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 QUARANTINE_COLUMNS = ["batch_id", "line_no"] + LANDED_FIELDS + ["rejection_reason"]
+# A load also keeps the raw text of rejected CSV lines, surplus fields included.
+LOAD_QUARANTINE_COLUMNS = QUARANTINE_COLUMNS + ["line"]
 
 
 class DataNotReadyError(RuntimeError):

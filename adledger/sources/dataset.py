@@ -18,6 +18,8 @@ from adledger.schema import EVENT_COLUMNS, EVENT_SCHEMA, PARTITION_COLUMN, DataN
 
 # Rows per output file; bounds file size while a rebalance keeps files per date few.
 MAX_RECORDS_PER_FILE = 5_000_000
+# The file size that compaction aims at.
+FILE_BYTES = 128 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -162,17 +164,33 @@ def replace_dataset(spark: SparkSession, events: DataFrame, path: str) -> str |
     return previous
 
 
-def compact_dataset(spark: SparkSession, path: str) -> str:
-    """Rewrite each date folder's files into fewer, larger ones, row for row.
-
-    All folders are rewritten into a sibling staging folder in one job whose
-    rebalance on the date merges small files and splits only a date larger than
-    the advisory partition size.  Each date folder is then swapped with two
-    renames (old aside, new in), so a reader of a folder sees either its old or
-    its new files, never a mixture; a failed rewrite leaves every old file in
-    place.  Returns the folder that keeps the replaced files.
+def _fragmented_dates(spark: SparkSession, path: str, file_bytes: int) -> list[str]:
+    """Dates whose folder has several files smaller than half of ``file_bytes``."""
+    fs, root = _fs(spark, path)
+    prefix, dates = f"{PARTITION_COLUMN}=", []
+    for folder in fs.listStatus(root):
+        name = folder.getPath().getName()
+        if folder.isDirectory() and name.startswith(prefix):
+            files = [f for f in fs.listStatus(folder.getPath()) if _is_data_file(f.getPath().getName())]
+            if sum(f.getLen() < file_bytes / 2 for f in files) > 1:
+                dates.append(name[len(prefix) :])
+    return dates
+
+
+def compact_dataset(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> str | None:
+    """Rewrite date folders of many small files into files of about ``file_bytes``.
+
+    Folders with at most one small file are left alone.  The others are rewritten, row
+    for row, into a sibling staging folder in one job.  Each is then swapped with two
+    renames (old aside, new in): a reader never sees a mixture, but one that lists the
+    folder between the two finds no files, so compact while no query starts.  A failed
+    rewrite leaves every old file in place.  Returns the folder that keeps the replaced
+    files, or None when nothing needed a rewrite.
     """
-    events = read_dataset(spark, path, merge_schema=True)
+    dates = _fragmented_dates(spark, path, file_bytes)
+    if not dates:
+        return None
+    events = read_dataset(spark, path).filter(F.col(PARTITION_COLUMN).isin(dates))
     staging = _sibling(path, "compacting")
     write_events(events, staging)
 

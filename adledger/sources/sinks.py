@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.schema import QUARANTINE_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from adledger.schema import LOAD_QUARANTINE_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 
 # CSV options that keep values exactly: no trimming, quotes doubled, null as an empty
 # field; an empty string is written as "" and so reads back as empty, not null.
@@ -34,8 +34,14 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a written quarantine back, every column as text."""
-    names = columns or QUARANTINE_COLUMNS
+    """Read a written quarantine back, every column as text.
+
+    By default it has the known columns that its header names: loads add the raw line.
+    """
+    if columns is None:
+        found = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+        columns = [c for c in LOAD_QUARANTINE_COLUMNS if c in found]
+    names = columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
     # The reader would map a quoted empty field to the null text too; read it as a
     # marker instead and turn the marker back into the empty string.
