@@ -3,7 +3,7 @@
 Text that a vocabulary was made for packs many characters into a token, rarely
 falls back to single bytes and has varied tokens.  Shouted, symbol-ridden, garbled
 or endlessly repeated text does not.  What is normal differs by language and by
-length, so each measure is held against a band learned from all documents of the
+length, so each measure is held against a band learned from the distinct texts of the
 same language and length class.
 """
 
@@ -111,8 +111,12 @@ def fertility(documents: DataFrame, bpe_path: str, piece_path: str, keep=("doc_i
 
 
 def fertility_bands(measured: DataFrame, by: list[str], fence: float = FENCE) -> DataFrame:
-    """The accepted range of each measure per group of ``by``, from all its documents."""
-    quartiles = measured.where(F.col("n_tokens") > 0).groupBy(*by).agg(
+    """The accepted range of each measure per group of ``by``, from its distinct texts.
+
+    ``text_hash`` tells texts apart, so a text that many rows share counts once.
+    """
+    texts = measured.where(F.col("n_tokens") > 0).select(*by, "text_hash", *MEASURES).distinct()
+    quartiles = texts.groupBy(*by).agg(
         (1 + UNSURE / F.sqrt(F.count("*"))).alias("wider"),
         *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES),
     )
@@ -134,8 +138,9 @@ def quality_rules(
     in the band of their language and length class (powers of two of the token
     count).  A null language is a group of its own.  Repeated rows are judged each.
     """
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
     measured = stored(
-        fertility(documents, bpe_path, piece_path, ["doc_id", "lang"]).withColumn(
+        fertility(hashed, bpe_path, piece_path, ["doc_id", "lang", "text_hash"]).withColumn(
             "length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
         ),
         "fertility",

@@ -103,6 +103,18 @@ def test_quality_rules(spark, documents, vocabulary):
     assert not judged[-1].kept and all(judged[i].kept for i, *_ in prose)
 
 
+def test_copies_of_one_text_do_not_set_the_bands(spark, vocabulary):
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    words = "the river runs past quiet mills and a bridge of stone near our old town hall".split()
+    draw = random.Random(2)
+    prose = [(i, " ".join(draw.choices(words, k=45)), "en") for i in range(200)]
+    # Junk made up for this test, on three of four rows.
+    copies = [(-1 - i, " ".join(f"${i}%" for i in range(20)), "en") for i in range(600)]
+    table = spark.createDataFrame(prose + copies, "doc_id long, text string, lang string")
+    kept = fertility.quality_rules(table, *paths).where("kept").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(200))
+
+
 def test_repeated_words_counts_overlapping_windows_once():
     words = b"a b c d e f g h i".split()
     assert fertility.repeated_words(words + [b"x"] + words) == 18
