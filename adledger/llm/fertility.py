@@ -13,7 +13,7 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,8 @@ WINDOW = 8
 # times the half's width, and by no less than the floor beside its name.
 FENCE = 2.0
 MEASURES = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.02}
-# Quartiles of few documents are unsure, so small groups get wider bands.
-UNSURE = 5.0
+# Quartiles of fewer distinct texts than this are unsure: a broader group sets the band.
+ENOUGH_TEXTS = 50
 LONGS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 
 
@@ -110,22 +110,51 @@ def fertility(documents: DataFrame, bpe_path: str, piece_path: str, keep=("doc_i
     return map_texts(documents, prepare, fields, keep)
 
 
-def fertility_bands(measured: DataFrame, by: list[str], fence: float = FENCE) -> DataFrame:
-    """The accepted range of each measure per group of ``by``, from its distinct texts.
+def fertility_bands(measured: DataFrame, fence: float = FENCE) -> DataFrame:
+    """The accepted range of each measure per language and length class.
 
-    ``text_hash`` tells texts apart, so a text that many rows share counts once.
+    It comes from the distinct texts (by ``text_hash``) of the first of these groups
+    that has ENOUGH_TEXTS: the class itself, it and its two neighbours, the language,
+    all texts.  The last one serves however few it has.
     """
-    texts = measured.where(F.col("n_tokens") > 0).select(*by, "text_hash", *MEASURES).distinct()
-    quartiles = texts.groupBy(*by).agg(
-        (1 + UNSURE / F.sqrt(F.count("*"))).alias("wider"),
-        *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES),
+    measured = measured.where(F.col("n_tokens") > 0)
+    texts = measured.select("lang", "length_class", "text_hash", *MEASURES).distinct()
+
+    def group(breadth: int, lang: Column, length_class: Column) -> Column:
+        return F.struct(
+            F.lit(breadth).alias("breadth"),
+            lang.cast("string").alias("of_lang"),
+            length_class.cast("long").alias("of_class"),
+        )
+
+    lang, own, none = F.col("lang"), F.col("length_class"), F.lit(None)
+    broader = [group(2, lang, none), group(3, none, none)]
+    groups = [group(0, lang, own), *(group(1, lang, own + step) for step in (-1, 0, 1)), *broader]
+    quartiles = (
+        texts.select(F.explode(F.array(*groups)).alias("group"), *MEASURES)
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("texts"),
+            *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES),
+        )
+        .where((F.col("texts") >= ENOUGH_TEXTS) | (F.col("group.breadth") == 3))
+    )
+    wanted = [group(0, lang, own), group(1, lang, own), *broader]
+    first = F.min_by(F.struct(*MEASURES), "group.breadth").alias("first")
+    chosen = (
+        measured.select("lang", "length_class")
+        .distinct()
+        .select("lang", "length_class", F.explode(F.array(*wanted)).alias("group"))
+        .join(quartiles, "group")
+        .groupBy("lang", "length_class")
+        .agg(first)
     )
     bands = []
     for name, floor in MEASURES.items():
-        low, high = F.col(name)[0], F.col(name)[1]
-        reach = F.col("wider") * F.greatest(fence * (high - low), F.lit(floor))
+        low, high = F.col(f"first.{name}")[0], F.col(f"first.{name}")[1]
+        reach = F.greatest(fence * (high - low), F.lit(floor))
         bands += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
-    return quartiles.select(*by, *bands)
+    return chosen.select("lang", "length_class", *bands)
 
 
 def quality_rules(
@@ -136,7 +165,8 @@ def quality_rules(
     ``base_failed`` marks short texts (under 20 words) and texts with over 30 % of
     words in repeated 8-word windows.  The others are kept when every measure lies
     in the band of their language and length class (powers of two of the token
-    count).  A null language is a group of its own.  Repeated rows are judged each.
+    count), or of a broader group where that class has few texts.  A null language is
+    a group of its own.  Repeated rows are judged each.
     """
     hashed = documents.withColumn("text_hash", F.xxhash64("text"))
     measured = stored(
@@ -146,7 +176,8 @@ def quality_rules(
         "fertility",
     )
     by = ["lang", "length_class"]
-    bands = fertility_bands(measured, by, fence).withColumnsRenamed({c: f"band_{c}" for c in by})
+    bands = stored(fertility_bands(measured, fence), "fertility-bands")
+    bands = bands.withColumnsRenamed({c: f"band_{c}" for c in by})
     same = F.lit(True)
     for name in by:
         same = same & F.col(name).eqNullSafe(F.col(f"band_{name}"))

@@ -110,9 +110,25 @@ def test_copies_of_one_text_do_not_set_the_bands(spark, vocabulary):
     prose = [(i, " ".join(draw.choices(words, k=45)), "en") for i in range(200)]
     # Junk made up for this test, on three of four rows.
     copies = [(-1 - i, " ".join(f"${i}%" for i in range(20)), "en") for i in range(600)]
-    table = spark.createDataFrame(prose + copies, "doc_id long, text string, lang string")
+    # Text 144 repeats few words: it is odd among these texts, however many rows there are.
+    wanted = [i for i in range(200) if i != 144]
+    for rows in (prose + copies[:1], prose + copies):
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        kept = fertility.quality_rules(table, *paths).where("kept").collect()
+        assert sorted(r.doc_id for r in kept) == wanted
+
+
+def test_lone_texts_are_judged_by_broader_groups(spark, vocabulary):
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    words = "the river runs past quiet mills and a bridge of stone near our old town hall".split()
+    draw = random.Random(3)
+    prose = [(i, " ".join(draw.choices(words, k=45)), "en") for i in range(200)]
+    # Junk made up for this test: alone in its language, in a null one and at its length.
+    junk = [" ".join(f"${i}%" for i in range(n)) for n in (20, 21, 400)]
+    alone = [(-1, junk[0], "xx"), (-2, junk[1], None), (-3, junk[2], "en"), (200, prose[0][1], "yy")]
+    table = spark.createDataFrame(prose + alone, "doc_id long, text string, lang string")
     kept = fertility.quality_rules(table, *paths).where("kept").collect()
-    assert sorted(r.doc_id for r in kept) == list(range(200))
+    assert sorted(r.doc_id for r in kept) == list(range(201))
 
 
 def test_repeated_words_counts_overlapping_windows_once():
