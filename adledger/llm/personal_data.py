@@ -3,8 +3,9 @@
 Patterns find e-mail addresses, IP addresses, payment cards and international phone
 numbers.  A linear-chain conditional random field adds local phone numbers (kind
 ``contact``) and identity numbers (``identity``) by the shapes of words and their
-neighbours.  A word without a digit is never part of such a number, so the chain falls
-apart into runs of words with digits, which are decoded together by length.
+neighbours.  A word with letters but no digit is never part of such a number, so the
+chain falls apart there into runs, which are decoded together by length.  Words of marks
+alone, such as a spaced dash, stay in the chain.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SPACE = frozenset(" \t\n\v\f\r")
+WORD = re.compile(r"[^ \t\n\v\f\r]+")
+LETTER = re.compile(r"[^\W_]")
+DIGIT = re.compile("[0-9]")
 
 # Made-up sentences to learn from: numbers to find stand in brackets with their kind.
 LABELLED_LINES = """
@@ -43,11 +47,15 @@ reach us on [contact 555-0147] today
 office [contact 020 7946 0018] and mobile [contact 07700 900123]
 please ring [contact 07700 900123] tonight
 fax: [contact (030) 901820] in Berlin
+call me at [contact (212) 555 - 0147] after six
+tel [contact 212 - 555 - 0147] ask for the desk
+fax: [contact 030 / 901820] in Berlin
 appelez le [contact 01 99 00 12 34] avant midi
 llame al [contact 912 345 678] por favor
 telefon [contact 030 901820] bis morgen
 her social security number is [identity 078-05-1120] she said
 ssn [identity 078-05-1120] on file
+ssn [identity 078 - 05 - 1120] on file
 the form lists [identity 219-09-9999] as the holder
 passport no [identity X1234567] was issued
 tax id [identity 12-3456789] of the firm
@@ -75,6 +83,11 @@ write to joe.99@example.com today
 ring +1 (212) 555-0147 now
 isbn 978-3-16-148410-0 is out of print
 the years 1914-1918 and 1939-1945
+the years 1914 - 1918 and 1939 - 1945
+scores of 21 - 19 and 21 - 17 were enough
+pages 100 - 200 of the report
+we know that 2 + 2 = 4 holds
+the row | 12 | 340 | 5 | of the table
 """.strip().splitlines()
 
 
@@ -110,7 +123,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def number_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Spans of neighbouring words that hold a digit, run by run."""
+    """Spans of neighbouring words that hold a digit, and of marks between them, run by run."""
     runs, end = [], 0
     for match in re.finditer("[0-9]+", text):
         if match.start() < end:
@@ -118,7 +131,9 @@ def number_runs(text: str) -> list[list[tuple[int, int]]]:
         start = match.start()
         while start > end and text[start - 1] not in SPACE:
             start -= 1
-        near = bool(runs) and not text[end:start].strip(" \t\n\v\f\r")
+        near = bool(runs) and not LETTER.search(text, end, start)
+        if near:
+            runs[-1] += [m.span() for m in WORD.finditer(text, end, start)]
         end = match.end()
         while end < len(text) and text[end] not in SPACE:
             end += 1
@@ -192,13 +207,13 @@ class NumberTagger:
                 end -= len(texts[i][start:end]) - len(texts[i][start:end].rstrip(".,;:!?\"'"))
                 if part == "B":
                     out[i].append((start, end, kind))
-                elif part == "I":
+                elif part == "I" and DIGIT.search(texts[i], start, end):
                     out[i][-1] = (out[i][-1][0], end, kind)
-        return out
+        return [[s for s in found if DIGIT.search(t, *s[:2])] for t, found in zip(texts, out)]
 
 
 def labelled_runs(lines: list[str]) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and labels of the runs of words with digits in bracketed lines."""
+    """Features and labels of the runs in bracketed lines."""
     rows = []
     for line in lines:
         text, wanted = "", []

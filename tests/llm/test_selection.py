@@ -109,6 +109,14 @@ def test_tagger_finds_numbers_by_context(spark):
     assert rows[2].spans == "" and rows[3].spans == "email:0:6,ip:7:15,card:17:36"
 
 
+def test_tagger_finds_numbers_with_spaced_dashes():
+    # Invented numbers in sentences that training has not seen.
+    text = "Please call me at (303) 555 - 0199 or write; her ssn 123 - 45 - 6789 was filed, pages 10 - 12."
+    found = personal_data.train_tagger().spans([text])[0]
+    wanted = [("(303) 555 - 0199", "contact"), ("123 - 45 - 6789", "identity")]
+    assert [(text[a:b], kind) for a, b, kind in found] == wanted
+
+
 def test_classifier_learns_shares_and_pairs():
     draw = np.random.default_rng(5)
     values = draw.random((4000, 4))
