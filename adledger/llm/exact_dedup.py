@@ -1,10 +1,11 @@
-"""Exact dedup over an extendible-hash index kept in shared files.
+"""Exact dedup by grouping equal texts; the groups are kept in an extendible-hash index.
 
+Grouping finds the copies, and the index in shared files holds one entry per group.
 Texts are hashed to 64 bits.  A directory over the first bits of the hash names the
 bucket of every text.  It starts with one bucket and doubles while any is overfull;
 each doubling splits only the overfull ones.  Each bucket is one folder of the index,
-written by the task that owns its range of hashes.  Different texts with the same hash are
-chained: whole texts are compared, never hashes alone.
+written by the task that owns its range of hashes.  Different texts with the same hash
+have an entry each, told apart by SHA-256.
 """
 
 from __future__ import annotations
