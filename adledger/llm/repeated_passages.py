@@ -3,10 +3,12 @@
 1. Equal texts become one row with a count.
 2. In every window of ``length`` bytes the run of ANCHOR_BYTES with the smallest hash is its
    anchor.  Equal windows have equal anchors, so neighbouring windows with one anchor travel
-   together as a piece of text.  Only pieces whose anchor recurs are read.
-3. Pieces with equal anchors meet in one task, which sorts their suffixes and finds the
-   windows that recur (see :mod:`adledger.llm.suffixes`).  A crowded anchor, such as a notice
-   in every other document, is first split by longer and longer runs of what its windows hold.
+   together as a piece of text.  Only pieces whose anchor recurs are read.  An anchor that
+   always follows the same other one stays in that one's piece.
+3. Equal pieces become one with a count.  Pieces with equal anchors meet in one task, which
+   sorts their suffixes and finds the windows that recur (see :mod:`adledger.llm.suffixes`).
+   A crowded anchor, such as a notice in every other document, is first split by longer and
+   longer runs of what its windows hold.
 4. The windows' places are joined into spans and cut out of the texts.
 
 Each window belongs to exactly one piece, so repeats inside one text count like any others.
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger.llm.suffixes import repeated_windows
@@ -24,17 +26,23 @@ from adledger.llm.texts import stored
 from adledger.sources.landing import read_table
 
 LENGTH = 400
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 100
 # Different pieces that may meet at one anchor before it is split.
-CROWD = 500
+CROWD = 1500
+# Anchors with more occurrences than this start a piece of their own, as does the anchor
+# after them and, whatever surrounds it, one anchor in CHAIN.  That bounds what meets.
+RARE = 20
+CHAIN = 8
 # Text whose suffixes are sorted at a time, and bytes hashed at a time.
-BLOCK_BYTES = 400_000
+BLOCK_BYTES = 250_000
 SEGMENT_BYTES = 1 << 20
 
 _PLACE_BITS = np.uint64(21)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-ANCHORS = "id bigint, copies bigint, core bigint, at int, windows int, core_at int"
+ANCHORS = (
+    "id bigint, copies bigint, core bigint, follows bigint, at int, windows int, core_at int"
+)
 
 
 class Anchors:
@@ -48,7 +56,11 @@ class Anchors:
         self.inverses = np.cumprod(np.full(size, inverse), dtype=np.uint64)
 
     def segment(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(core, at, windows, core_at): one entry per run of windows with the same anchor."""
+        """(core, follows, at, windows, core_at) of each run of windows with the same anchor.
+
+        ``follows`` tells which anchor comes before and how far away; it is 0 if there is none
+        or if the anchor is to start a piece anyway.
+        """
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[: len(data)], out=sums[1:])
         hashes = (sums[self.run :] - sums[: -self.run]) * self.inverses[: len(data) - self.run + 1]
@@ -66,14 +78,19 @@ class Anchors:
         anchor = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
         at = np.flatnonzero(np.diff(anchor, prepend=-1))
         windows = np.diff(np.append(at, len(anchor)))
-        return hashes[anchor[at]].view(np.int64), at, windows, anchor[at] - at
+        core, place = hashes[anchor[at]], anchor[at]
+        follows = np.zeros(len(core), np.uint64)
+        follows[1:] = (core[:-1] ^ np.diff(place).astype(np.uint64)) | np.uint64(1)
+        follows[core % np.uint64(CHAIN) == 0] = 0
+        return core.view(np.int64), follows.view(np.int64), at, windows, place - at
 
     def text(self, text: bytes) -> list[tuple[np.ndarray, ...]]:
         data = np.frombuffer(text, np.uint8)
         found = []
         for start in range(0, len(data) - self.length + 1, SEGMENT_BYTES):
-            core, at, *rest = self.segment(data[start : start + SEGMENT_BYTES + self.length - 1])
-            found.append((core, at + start, *rest))
+            part = data[start : start + SEGMENT_BYTES + self.length - 1]
+            core, follows, at, *rest = self.segment(part)
+            found.append((core, follows, at + start, *rest))
         return found
 
 
@@ -106,20 +123,37 @@ def anchored(texts: DataFrame, length: int) -> DataFrame:
                     rows.append((*same, *found))
             if rows:
                 columns = [np.concatenate(column) for column in zip(*rows)]
-                kinds = [pa.int64()] * 3 + [pa.int32()] * 3
+                kinds = [pa.int64()] * 4 + [pa.int32()] * 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c).cast(k) for c, k in zip(columns, kinds)],
-                    names=["id", "copies", "core", "at", "windows", "core_at"],
+                    names=["id", "copies", "core", "follows", "at", "windows", "core_at"],
                 )
 
     return texts.where(F.length("text") >= length).select("id", "copies", "text").mapInArrow(run, ANCHORS)
 
 
 def recurring_pieces(texts: DataFrame, length: int) -> DataFrame:
-    """The text under every run of windows whose anchor occurs more than once."""
+    """The text under every run of windows whose anchor occurs more than once.
+
+    Columns: id and ``at`` (where it is), ``copies``, core, digest, piece, and the place and
+    size of the core in the piece.
+    """
     anchors = stored(anchored(texts, length), "anchors")
-    often = anchors.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    wanted = anchors.join(often, "core", "left_semi").groupBy("id").agg(
+    cores = anchors.groupBy("core").agg(
+        F.sum("copies").alias("n"),
+        F.count("*").alias("occurrences"),
+        ((F.min("follows") == F.max("follows")) & (F.min("follows") != 0)).alias("bound"),
+    )
+    along = Window.partitionBy("id").orderBy("at")
+    begins = ~F.col("bound") | (F.lag("occurrences").over(along) > RARE)
+    runs = anchors.join(cores.where("n > 1"), "core").withColumn("begins", begins.cast("int"))
+    chained = runs.withColumn("chain", F.sum("begins").over(along)).groupBy("id", "chain").agg(
+        F.min("at").alias("at"),
+        F.sum("windows").cast("int").alias("windows"),
+        F.min_by("core", "at").alias("core"),
+        F.min_by("core_at", "at").alias("core_at"),
+    )
+    wanted = chained.groupBy("id").agg(
         F.collect_list(F.struct("core", "at", "windows", "core_at")).alias("runs")
     )
     piece = F.transform(
@@ -136,14 +170,21 @@ def recurring_pieces(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _digested(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("digest", F.xxhash64("piece"))
+    return pieces.withColumn("digest", F.xxhash64("piece", "core_at"))
+
+
+def different_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per different piece of each core, with the number of its copies."""
+    same = ["core", "digest", "core_at", "core_bytes", "piece"]
+    return stored(pieces.groupBy(*same).agg(F.sum("copies").alias("copies")), "different-pieces")
 
 
 def halved(pieces: DataFrame, length: int) -> DataFrame:
     """Pieces split into windows that begin well before their core and the others.
 
-    The windows of each half share a longer core, and the pieces are grouped by that one.
+    The windows of each half share a longer core, and the halves are grouped by that one.
     The last step has whole windows for cores, so only equal ones are left together.
+    ``whole`` names the piece that a half starts ``skip`` bytes into.
     """
     half = F.floor((F.lit(length) - F.col("core_bytes")) / 2).cast("int")
     windows = F.length("piece") - (length - 1)
@@ -162,11 +203,12 @@ def halved(pieces: DataFrame, length: int) -> DataFrame:
             (F.lit(length) - half).alias("core_bytes"),
         ),
     )
-    split = pieces.select("id", "copies", "at", "piece", F.posexplode(parts).alias("side", "part"))
+    whole = F.struct("core", "digest").alias("whole")
+    split = pieces.select("copies", whole, "piece", F.posexplode(parts).alias("side", "part"))
     cut = split.where("part.windows > 0").select(
-        "id",
         "copies",
-        (F.col("at") + F.col("part.skip")).alias("at"),
+        "whole",
+        "part.skip",
         "part.core_at",
         "part.core_bytes",
         F.substring("piece", F.col("part.skip") + 1, F.col("part.windows") + (length - 1)).alias("piece"),
@@ -176,25 +218,31 @@ def halved(pieces: DataFrame, length: int) -> DataFrame:
     return _digested(cut.withColumn("core", F.xxhash64(core, "core_bytes", "side")).drop("side"))
 
 
-def uncrowded(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
-    """``pieces`` regrouped until no core has more than ``crowd`` different ones."""
-    settled = []
-    while True:
-        kinds = pieces.select("core", "digest").distinct().groupBy("core").count()
-        crowded = stored(kinds.where(F.col("count") > crowd).select("core"), "crowded")
-        if crowded.isEmpty():
-            break
-        settled.append(pieces.join(crowded, "core", "left_anti"))
-        pieces = stored(halved(pieces.join(crowded, "core", "left_semi"), length), "halved")
-    for part in settled:
-        pieces = pieces.unionByName(part)
-    return pieces
+def repeated_runs(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
+    """(core, digest, first, last): runs of windows in a piece that occur elsewhere too.
 
+    ``pieces`` come from :func:`different_pieces`.  Those of crowded cores are halved, and
+    what is found in the halves is told of the whole.
+    """
+    sizes = pieces.groupBy("core").count()
+    crowded = stored(sizes.where(F.col("count") > crowd).select("core"), "crowded")
+    if crowded.isEmpty():
+        return _runs_by_core(pieces, length)
+    calm = _runs_by_core(pieces.join(crowded, "core", "left_anti"), length)
+    halves = stored(halved(pieces.join(crowded, "core", "left_semi"), length), "halves")
+    inside = repeated_runs(different_pieces(halves), length, crowd)
+    wholes = halves.select("core", "digest", "whole", "skip")
+    return calm.unionByName(
+        inside.join(wholes, ["core", "digest"]).select(
+            "whole.core",
+            "whole.digest",
+            (F.col("first") + F.col("skip")).alias("first"),
+            (F.col("last") + F.col("skip")).alias("last"),
+        )
+    )
 
-def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
-    """(core, digest, first, last): runs of windows in a piece that occur elsewhere too."""
-    kinds = pieces.groupBy("core", "digest", "piece").agg(F.sum("copies").alias("copies"))
 
+def _runs_by_core(pieces: DataFrame, length: int) -> DataFrame:
     def run(batches):
         held, size, last = [], 0, None
         for batch in batches:
@@ -207,8 +255,10 @@ def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield _runs(held, length)
 
-    together = kinds.repartition("core").sortWithinPartitions("core")
-    return together.mapInArrow(run, "core bigint, digest bigint, first int, last int")
+    together = pieces.select("core", "digest", "piece", "copies").repartition("core")
+    return together.sortWithinPartitions("core").mapInArrow(
+        run, "core bigint, digest bigint, first int, last int"
+    )
 
 
 def _runs(rows: list[tuple], length: int) -> pa.RecordBatch:
@@ -233,8 +283,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CRO
     Null texts count as empty, repeated rows as repeats.
     """
     texts = stored(distinct_texts(documents), "distinct-texts")
-    pieces = uncrowded(stored(recurring_pieces(texts, length), "pieces"), length, crowd)
-    runs = stored(repeated_runs(pieces, length), "repeated-runs")
+    pieces = stored(recurring_pieces(texts, length), "pieces")
+    runs = stored(repeated_runs(different_pieces(pieces), length, crowd), "repeated-runs")
     places = runs.join(pieces.select("core", "digest", "id", "at"), ["core", "digest"]).select(
         "id",
         F.struct(

@@ -21,10 +21,10 @@ LARGEST_BLOCK = 1 << BITS
 FIRST_BYTES = 5
 
 
-def _group_starts(different: np.ndarray) -> np.ndarray:
-    """For each place the first place of its group; ``different`` marks where groups begin."""
-    places = np.arange(len(different), dtype=np.int32)
-    return np.maximum.accumulate(np.where(different, places, 0))
+def _group_starts(places: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The first place of each place's group; ``first`` marks where groups begin."""
+    numbers = np.arange(len(places), dtype=np.int32)
+    return places[np.maximum.accumulate(np.where(first, numbers, 0))]
 
 
 def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,27 +47,25 @@ def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     order = (packed & np.uint64(mask)).astype(np.int32)
     key = packed >> np.uint64(BITS)
     shared = np.zeros(size, np.int32)
-    for byte in range(1, FIRST_BYTES + 1):
-        shift = np.uint64(8 * (FIRST_BYTES - byte))
-        shared[1:] += key[1:] >> shift == key[:-1] >> shift
+    unlike = key[1:] ^ key[:-1]
+    for byte in range(FIRST_BYTES):
+        shared[1:] += unlike < np.uint64(1 << 8 * byte)
     shared = np.minimum(shared, left[order])  # separators differ from each other
-    different = shared < FIRST_BYTES
-    different[1:] &= (key[1:] != key[:-1]) | (left[order[1:]] < FIRST_BYTES)
-    rank = np.empty(size, np.int32)
-    rank[order] = _group_starts(different)
-    known = FIRST_BYTES
+    first = shared < FIRST_BYTES
+    tied, rank, known = places, np.empty(size, np.int32), FIRST_BYTES
+    rank[order] = starts = _group_starts(places, first)
     while True:
-        tied = np.flatnonzero(~(different & np.append(different[1:], True)))
-        if not len(tied):
+        together = np.flatnonzero(~(first & np.append(first[1:], True)))
+        if not len(together):
             return order, rank, shared
+        tied, starts = tied[together], starts[together]
         suffix = order[tied]
         # Suffixes that have reached their separators tie for good: their position decides.
         second = np.where(left[suffix] < known, suffix, rank[np.minimum(suffix + known, size - 1)])
-        high = rank[suffix].astype(np.int64) << 2 * BITS
-        packed = np.sort(high | (second.astype(np.int64) << BITS) | suffix)
+        packed = np.sort((starts.astype(np.int64) << 2 * BITS) | (second.astype(np.int64) << BITS) | suffix)
         order[tied] = suffix = (packed & mask).astype(np.int32)
-        different[tied[1:]] = packed[1:] >> BITS != packed[:-1] >> BITS
-        rank[suffix] = _group_starts(different)[tied]
+        first = np.diff(packed >> BITS, prepend=-1) != 0
+        rank[suffix] = starts = _group_starts(tied, first)
         known *= 2
 
 
@@ -82,25 +80,29 @@ def shared_prefix_cuts(
     last_same = np.full(size, -1, np.int32)
     same = letter[by_letter[1:]] == letter[by_letter[:-1]]
     last_same[by_letter[1:][same]] = by_letter[:-1][same]
+    # Only the first of a run of equal letters can be the first behind a cut.
+    heads = np.flatnonzero(np.diff(letter, prepend=letter[:1]))
+    heads_before = np.searchsorted(heads, np.arange(size + 1), "right")
     # The first sort has told the shortest common prefixes.
     start = min(FIRST_BYTES, length) - 1
     cut = np.append(shared < start, True)
     new = np.flatnonzero(shared == start)
     for common in range(start, length):
+        if not len(new):
+            break
         cut[new] = True
         if common < 4 * FIRST_BYTES or common % 8 == 0:
             # Intervals may have been cut since; then some places are visited twice.
             edges = np.flatnonzero(cut)
-        sizes = edges[np.searchsorted(edges, new, "right")] - new
-        ends = np.cumsum(sizes)
-        begins = np.repeat(new, sizes)
-        inside = np.arange(len(begins)) + np.repeat(new - ends + sizes, sizes)
-        # The first of each letter behind the cut starts a new interval one byte deeper.
-        found = target[inside[last_same[inside] < begins]]
+        skipped = heads_before[new]
+        sizes = heads_before[edges[np.searchsorted(edges, new, "right")] - 1] - skipped
+        upto = np.cumsum(sizes)
+        behind = heads[np.arange(upto[-1]) + np.repeat(skipped - upto + sizes, sizes)]
+        # The first of each letter behind a cut starts a new interval one byte deeper.
+        behind = behind[last_same[behind] < np.repeat(new, sizes)]
+        found = np.concatenate([target[new], target[behind]])
         new = np.sort(found[~cut[found]])
         new = new[np.diff(new, prepend=-1) > 0]
-        if not len(new):
-            break
     return np.flatnonzero(cut[:size])
 
 

@@ -43,6 +43,7 @@ def test_removes_what_a_plain_count_finds(spark, monkeypatch, crowd):
     rows = [(i, t, 1, "x") for i, t in enumerate(texts)]
     documents = spark.createDataFrame(rows, COLUMNS).repartition(5)
     monkeypatch.setattr(passages, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(passages, "ANCHOR_BYTES", 12)
     found = {bytes(r.text): r for r in passages.without_repeats(documents, 60, crowd).collect()}
     data = [(t or "").encode() for t in texts]
     assert len(found) == len(set(data))
@@ -70,7 +71,7 @@ def test_long_texts_are_read_in_segments(monkeypatch):
     text = random.Random(2).randbytes(5000)
     covered = [
         (start, count)
-        for _, at, windows, _ in passages.Anchors(60, 20).text(text)
+        for _, _, at, windows, _ in passages.Anchors(60, 20).text(text)
         for start, count in zip(at.tolist(), windows.tolist())
     ]
     assert [w for start, count in covered for w in range(start, start + count)] == list(range(4941))
