@@ -32,7 +32,7 @@ CROWD = 1500
 # Anchors with more occurrences than this start a piece of their own, as does the anchor
 # after them and, whatever surrounds it, one anchor in CHAIN.  That bounds what meets.
 RARE = 20
-CHAIN = 8
+CHAIN = 16
 # Text whose suffixes are sorted at a time, and bytes hashed at a time.
 BLOCK_BYTES = 250_000
 SEGMENT_BYTES = 1 << 20

@@ -14,9 +14,8 @@ import numpy as np
 SEPARATOR = 255
 
 
-# Suffixes are sorted as numbers that hold two ranks and a position of this many bits each.
-BITS = 21
-LARGEST_BLOCK = 1 << BITS
+# What is sorted is packed into whole numbers of this many bits if it fits; that is faster.
+PACKED_BITS = 63
 # Bytes compared in the first sort.
 FIRST_BYTES = 5
 
@@ -27,6 +26,21 @@ def _group_starts(places: np.ndarray, first: np.ndarray) -> np.ndarray:
     return places[np.maximum.accumulate(np.where(first, numbers, 0))]
 
 
+def _sorted(suffix: np.ndarray, bits: int, first_bits: int, *ranks: np.ndarray):
+    """``suffix`` sorted by its ranks, then by itself, and where the ranks change.
+
+    The first rank takes ``first_bits`` bits, the others and ``suffix`` take ``bits``.
+    """
+    if first_bits + len(ranks) * bits <= PACKED_BITS:
+        packed = ranks[0].astype(np.int64)
+        for part in (*ranks[1:], suffix):
+            packed = (packed << bits) | part
+        packed.sort()
+        return (packed & ((1 << bits) - 1)).astype(np.int32), np.diff(packed >> bits, prepend=-1) != 0
+    order = np.lexsort((suffix, *reversed(ranks)))
+    return suffix[order], np.any([np.diff(rank[order], prepend=-1) != 0 for rank in ranks], axis=0)
+
+
 def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(order, rank, shared) of all suffixes of ``text``, which must end with a separator.
 
@@ -34,22 +48,21 @@ def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     ``shared`` counts the bytes that each suffix has in common with the one before it, up
     to FIRST_BYTES.
     """
-    size, mask = len(text), LARGEST_BLOCK - 1
+    size, bits = len(text), len(text).bit_length()
     places = np.arange(size, dtype=np.int32)
     stops = np.where(text == SEPARATOR, places, np.int32(size))
     left = np.minimum.accumulate(stops[::-1])[::-1] - places  # bytes before the separator
-    padded = np.concatenate([text, np.zeros(FIRST_BYTES, np.uint8)]).astype(np.uint64)
-    key = np.zeros(size, np.uint64)
+    padded = np.concatenate([text, np.zeros(FIRST_BYTES, np.uint8)]).astype(np.int64)
+    key = np.zeros(size, np.int64)
     for byte in range(FIRST_BYTES):
         # What follows a separator does not count.
-        key = (key << np.uint64(8)) | np.where(left >= byte, padded[byte : byte + size], 0)
-    packed = np.sort((key << np.uint64(BITS)) | places.astype(np.uint64))
-    order = (packed & np.uint64(mask)).astype(np.int32)
-    key = packed >> np.uint64(BITS)
+        key = (key << 8) | np.where(left >= byte, padded[byte : byte + size], 0)
+    order, _ = _sorted(places, bits, 8 * FIRST_BYTES, key)
+    key = key[order]
     shared = np.zeros(size, np.int32)
     unlike = key[1:] ^ key[:-1]
     for byte in range(FIRST_BYTES):
-        shared[1:] += unlike < np.uint64(1 << 8 * byte)
+        shared[1:] += unlike < 1 << 8 * byte
     shared = np.minimum(shared, left[order])  # separators differ from each other
     first = shared < FIRST_BYTES
     tied, rank, known = places, np.empty(size, np.int32), FIRST_BYTES
@@ -62,9 +75,8 @@ def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
         suffix = order[tied]
         # Suffixes that have reached their separators tie for good: their position decides.
         second = np.where(left[suffix] < known, suffix, rank[np.minimum(suffix + known, size - 1)])
-        packed = np.sort((starts.astype(np.int64) << 2 * BITS) | (second.astype(np.int64) << BITS) | suffix)
-        order[tied] = suffix = (packed & mask).astype(np.int32)
-        first = np.diff(packed >> BITS, prepend=-1) != 0
+        suffix, first = _sorted(suffix, bits, bits, starts, second)
+        order[tied] = suffix
         rank[suffix] = starts = _group_starts(tied, first)
         known *= 2
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from adledger.llm import repeated_passages as passages
-from adledger.llm.suffixes import repeated_windows
+from adledger.llm import suffixes
 
 COLUMNS = "doc_id bigint, text string, id int, core string"
 
@@ -52,7 +52,9 @@ def test_removes_what_a_plain_count_finds(spark, monkeypatch, crowd):
         assert (len(text) - len(row.kept), len(row.spans), bytes(row.kept)) == (removed, spans, kept)
 
 
-def test_windows_of_one_block():
+@pytest.mark.parametrize("packed_bits", [63, 0])
+def test_windows_of_one_block(monkeypatch, packed_bits):
+    monkeypatch.setattr(suffixes, "PACKED_BITS", packed_bits)
     draw = random.Random(1)
     for letters in [b"a", b"ab", b"abc", bytes(range(250))] * 50:
         pieces = list({bytes(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(6)})
@@ -61,7 +63,7 @@ def test_windows_of_one_block():
         for piece, n in zip(pieces, copies):
             for i in range(len(piece) - length + 1):
                 count[piece[i : i + length]] += n
-        for piece, found in zip(pieces, repeated_windows(pieces, copies, length)):
+        for piece, found in zip(pieces, suffixes.repeated_windows(pieces, copies, length)):
             windows = range(len(piece) - length + 1)
             assert found.tolist() == [count[piece[i : i + length]] > 1 for i in windows]
 
