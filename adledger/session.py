@@ -74,3 +74,13 @@ def measured(df: DataFrame) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the checkpoint root, and read back.
+
+    Values that depend on how rows were dealt to tasks, such as row numbers, are fixed so.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
