@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.text import null_if_token
 
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Wide enough for any 64-bit count with room for a fraction to test wholeness.
 _EXACT = "decimal(38,18)"

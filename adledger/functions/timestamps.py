@@ -27,10 +27,10 @@ from adledger.functions.text import null_if_token
 _SEC = r"[0-5]\d"
 ISO_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:" + _SEC + r"(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"([T ]\d{2}:\d{2}(:" + _SEC + r"(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
-YEAR_FIRST_PATTERN = r"^\d{4}/\d{2}/\d{2}( \d{2}:\d{2}(:" + _SEC + r")?)?$"
-YEAR_LAST_PATTERN = r"^\d{2}/\d{2}/\d{4}( \d{2}:\d{2}(:" + _SEC + r")?)?$"
+YEAR_FIRST_PATTERN = r"^\d{4}/\d{2}/\d{2}( \d{2}:\d{2}(:" + _SEC + r")?)?\z"
+YEAR_LAST_PATTERN = r"^\d{2}/\d{2}/\d{4}( \d{2}:\d{2}(:" + _SEC + r")?)?\z"
 
 ISO, YEAR_FIRST, YEAR_LAST = 1, 2, 3
 _MICROS_PER_DAY = 86_400_000_000

@@ -8,12 +8,13 @@ the batch's dates), reading only the ``event_id`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.timestamps import utc_date
 from adledger.schema import EVENT_COLUMNS
-from adledger.session import measured
+from adledger.session import measured, written
+from adledger.sources.dataset import append_events, read_dataset, read_dataset_or_empty
 
 COMPARED_FIELDS = [
     "entity_id",
@@ -38,16 +39,16 @@ def new_events(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(known, "event_id", "left_anti")
 
 
-def incremental_merge(stored: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Stored rows (``inserted`` false) plus new events (``inserted`` true), aligned by name."""
-    old = stored.withColumn("inserted", F.lit(False))
-    new = inserted.select(*[c for c in inserted.columns if c in EVENT_COLUMNS]).withColumn(
-        "inserted", F.lit(True)
-    )
-    merged = old.unionByName(new, allowMissingColumns=True)
-    ordered = [c for c in EVENT_COLUMNS if c in merged.columns]
-    rest = [c for c in merged.columns if c not in ordered and c != "inserted"]
-    return merged.select(*ordered, *rest, "inserted")
+def incremental_merge(spark: SparkSession, path: str, winners: DataFrame) -> DataFrame:
+    """Append the winners that are new to the dataset at ``path``, and return all of it.
+
+    ``inserted`` tells the new rows from those that were stored before.
+    """
+    fresh = new_events(winners, read_dataset_or_empty(spark, path))
+    fresh = written(fresh.select(*EVENT_COLUMNS), "inserted-events")
+    append_events(fresh, path)
+    added = fresh.select("event_id", F.lit(True).alias("inserted"))
+    return read_dataset(spark, path).join(added, "event_id", "left").fillna(False, ["inserted"])
 
 
 def _differs(name: str) -> Column:

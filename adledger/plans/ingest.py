@@ -28,6 +28,7 @@ from adledger.operators.quality import flag_stored, load_counts, report_from_cou
 from adledger.operators.events import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
 from adledger.schema import EVENT_COLUMNS, LOAD_QUARANTINE_COLUMNS, REPORT_SCHEMA, NoValidEventsError
+from adledger.session import measured, setting
 from adledger.sources.dataset import (
     path_exists,
     append_events,
@@ -39,6 +40,11 @@ from adledger.sources.dataset import (
 from adledger.sources.sinks import write_quarantine, write_report
 
 
+# Loads with at most this many ids look them up in the dataset's id filters; larger ones scan
+# the id column, since they would find something in nearly every file.
+FEW_IDS = 20_000
+
+
 @dataclass(frozen=True)
 class LoadPaths:
     """Where a load writes: the dataset, the quarantine CSV and the JSON report."""
@@ -75,7 +81,10 @@ class LoadRun:
         # Winners joined once with the stored ids; counts and the append share it.
         if self.flagged is None:
             if has_data_files(self.spark, self.paths.dataset):
-                self.winners.count()  # fills the cache, so the join is planned by its bytes
+                # Counting fills the cache, so the join is planned by its bytes.
+                if self.winners.count() <= FEW_IDS:
+                    self.flagged = self._flagged_by_lookup()
+                    return self.flagged
                 flagged = flag_stored(self.winners, self.stored())
             else:
                 # A first load: nothing is stored, so no id can match.
@@ -83,6 +92,13 @@ class LoadRun:
             self.flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         return self.flagged
 
+    def _flagged_by_lookup(self) -> DataFrame:
+        # The ids go into the scan, which passes over row groups whose filters lack them all.
+        ids = [row.event_id for row in self.winners.select("event_id").collect()]
+        with setting(self.spark, "spark.sql.parquet.pushdown.inFilterThreshold", FEW_IDS):
+            held = self.stored().filter(F.col("event_id").isin(ids))
+            return measured(flag_stored(self.winners, held))
+
     def counts(self) -> dict:
         """The report's counts over the dataset as it stands now (one job)."""
         row = load_counts(self.tagged, self._flagged(), self.stored()).collect()[0]

@@ -220,9 +220,8 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events as they are, plus the landed events that are new, flagged ``inserted``."""
-    stored = stored_table(spark, tables_dir)
-    fresh = merge.new_events(winning_lines(spark, tables_dir), stored)
-    return merge.incremental_merge(stored, fresh)
+    paths = work_paths(spark, "incremental_merge", tables_dir)
+    return merge.incremental_merge(spark, paths.dataset, winning_lines(spark, tables_dir))
 
 
 # ---- loads -----------------------------------------------------------------------------

@@ -20,6 +20,14 @@ from adledger.schema import EVENT_COLUMNS, EVENT_SCHEMA, PARTITION_COLUMN, DataN
 MAX_RECORDS_PER_FILE = 5_000_000
 # The file size that compaction aims at.
 FILE_BYTES = 128 << 20
+# Every row group has a Bloom filter of its event ids, sized to what it holds.  A load of
+# 100,000 ids meets about one false alarm in ten row groups.
+ID_FILTER = {
+    "parquet.bloom.filter.enabled#event_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#event_id": "0.000001",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,13 +105,14 @@ def _known_first(columns: list[str]) -> list[str]:
     return known + [c for c in columns if c not in known]
 
 
-def _writer(events: DataFrame):
+def _writer(events: DataFrame, file_rows: int = MAX_RECORDS_PER_FILE):
     # A rebalance on the date lets adaptive execution split a hot date into several
     # files and merge small dates into one file each.
     ordered = events.select(*_known_first(events.columns))
     return (
         ordered.hint("rebalance", PARTITION_COLUMN)
-        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .write.options(**ID_FILTER)
+        .option("maxRecordsPerFile", file_rows)
         .partitionBy(PARTITION_COLUMN)
     )
 
@@ -117,9 +126,9 @@ def append_events(events: DataFrame, path: str) -> None:
     _writer(events).mode("append").parquet(path)
 
 
-def write_events(events: DataFrame, path: str) -> None:
+def write_events(events: DataFrame, path: str, file_rows: int = MAX_RECORDS_PER_FILE) -> None:
     """Write rows as a new dataset at ``path`` (fails if it exists)."""
-    _writer(events).mode("errorifexists").parquet(path)
+    _writer(events, file_rows).mode("errorifexists").parquet(path)
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -131,7 +140,26 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _sibling(path: str, tag: str) -> str:
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move the one file that the pattern ``source`` names to ``target`` in a single step."""
+    fs, pattern = _fs(spark, source)
+    file, goal = fs.globStatus(pattern)[0].getPath(), _path(spark, target)
+    fs.mkdirs(goal.getParent())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(file), fs.makeQualified(goal), options)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the same run has made and finished with."""
+    fs, path = _fs(spark, folder)
+    fs.delete(path, True)
+
+
+def sibling(path: str, tag: str) -> str:
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/.{name}-{tag}-{uuid.uuid4().hex[:12]}"
 
@@ -145,13 +173,13 @@ def replace_dataset(spark: SparkSession, events: DataFrame, path: str) -> str |
     leaves the old dataset untouched.  Returns where the previous version was
     kept (or None when there was none); it is left for the operator to remove.
     """
-    staging = _sibling(path, "staging")
+    staging = sibling(path, "staging")
     write_events(events, staging)
     fs, target = _fs(spark, path)
     staged = _path(spark, staging)
     previous = None
     if fs.exists(target):
-        previous = _sibling(path, "previous")
+        previous = sibling(path, "previous")
         if not fs.rename(target, _path(spark, previous)):
             raise OSError(f"could not move {path} aside; the dataset is unchanged")
     try:
@@ -164,21 +192,22 @@ def replace_dataset(spark: SparkSession, events: DataFrame, path: str) -> str |
     return previous
 
 
-def _fragmented_dates(spark: SparkSession, path: str, file_bytes: int) -> list[str]:
-    """Dates whose folder has several files smaller than half of ``file_bytes``."""
+def _fragmented_dates(spark: SparkSession, path: str, file_bytes: int) -> tuple[list[str], int]:
+    """Dates whose folder has several files smaller than half of ``file_bytes``, and their bytes."""
     fs, root = _fs(spark, path)
-    prefix, dates = f"{PARTITION_COLUMN}=", []
+    prefix, dates, size = f"{PARTITION_COLUMN}=", [], 0
     for folder in fs.listStatus(root):
         name = folder.getPath().getName()
         if folder.isDirectory() and name.startswith(prefix):
             files = [f for f in fs.listStatus(folder.getPath()) if _is_data_file(f.getPath().getName())]
             if sum(f.getLen() < file_bytes / 2 for f in files) > 1:
                 dates.append(name[len(prefix) :])
-    return dates
+                size += sum(f.getLen() for f in files)
+    return dates, size
 
 
 def compact_dataset(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> str | None:
-    """Rewrite date folders of many small files into files of about ``file_bytes``.
+    """Rewrite date folders of many small files into files of at most about ``file_bytes``.
 
     Folders with at most one small file are left alone.  The others are rewritten, row
     for row, into a sibling staging folder in one job.  Each is then swapped with two
@@ -187,16 +216,17 @@ def compact_dataset(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES
     rewrite leaves every old file in place.  Returns the folder that keeps the replaced
     files, or None when nothing needed a rewrite.
     """
-    dates = _fragmented_dates(spark, path, file_bytes)
+    dates, size = _fragmented_dates(spark, path, file_bytes)
     if not dates:
         return None
     events = read_dataset(spark, path).filter(F.col(PARTITION_COLUMN).isin(dates))
-    staging = _sibling(path, "compacting")
-    write_events(events, staging)
+    staging = sibling(path, "compacting")
+    file_rows = max(1, events.count() * file_bytes // size)
+    write_events(events, staging, min(file_rows, MAX_RECORDS_PER_FILE))
 
     fs, target = _fs(spark, path)
     staged = _path(spark, staging)
-    replaced = _sibling(path, "replaced")
+    replaced = sibling(path, "replaced")
     fs.mkdirs(_path(spark, replaced))
     for status in fs.listStatus(staged):
         name = status.getPath().getName()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.schema import LOAD_QUARANTINE_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
+from adledger.sources.dataset import remove_own, replace_file, sibling
 
 # CSV options that keep values exactly: no trimming, quotes doubled, null as an empty
 # field; an empty string is written as "" and so reads back as empty, not null.
@@ -58,16 +59,22 @@ def read_quarantine(spark: SparkSession, path: str, columns: list[str] | None =
     )
 
 
+REPORT_FILE = "report.json"
+
+
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the one-row quality report as a JSON object, replacing the previous one.
+    """Write the one-row quality report as a JSON object in the folder ``path``.
 
-    Null fields are written (not dropped) so the object always has every field.
+    The object is written beside the folder first and takes the place of the previous one in
+    a single rename, so a reader or a failed write always finds a whole report.  Null fields
+    are written (not dropped) so the object always has every field.
     """
-    report.select(*REPORT_COLUMNS).coalesce(1).write.mode("overwrite").option(
-        "ignoreNullFields", "false"
-    ).json(path)
+    staging = sibling(path, "staging")
+    report.select(*REPORT_COLUMNS).coalesce(1).write.option("ignoreNullFields", "false").json(staging)
+    replace_file(report.sparkSession, f"{staging}/part-*", f"{path}/{REPORT_FILE}")
+    remove_own(report.sparkSession, staging)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written quality report back with its typed fields."""
-    return spark.read.schema(REPORT_SCHEMA).json(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).json(f"{path}/{REPORT_FILE}").select(*REPORT_COLUMNS)

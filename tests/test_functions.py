@@ -86,6 +86,8 @@ UTC = dt.timezone.utc
         ("2025-03-04 24:00:00", None),
         ("2025-03-04 12:00:60", None),
         ("13/13/2025", None),
+        ("2025-03-04\u2028", None),
+        ("2025-03-04 12:00:01\u0085", None),
         ("NA", None),
         (None, None),
     ],
