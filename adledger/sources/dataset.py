@@ -192,6 +192,15 @@ def replace_dataset(spark: SparkSession, events: DataFrame, path: str) -> str |
     return previous
 
 
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The dates that the dataset at ``path`` has folders for, ascending; none if it is missing."""
+    fs, root = _fs(spark, path)
+    prefix = f"{PARTITION_COLUMN}="
+    found = fs.listStatus(root) if fs.exists(root) else []
+    names = [str(status.getPath().getName()) for status in found if status.isDirectory()]
+    return sorted(name[len(prefix) :] for name in names if name.startswith(prefix))
+
+
 def _fragmented_dates(spark: SparkSession, path: str, file_bytes: int) -> tuple[list[str], int]:
     """Dates whose folder has several files smaller than half of ``file_bytes``, and their bytes."""
     fs, root = _fs(spark, path)
