@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 
@@ -20,6 +21,8 @@ from adledger.llm.texts import Remembered
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN = re.compile(f"[ \n]?[!-~{LETTERS}]+")
+PLAIN_TEXT = re.compile(f"[ \t-\r!-~{LETTERS}]*")
+ASCII_SPACE = re.compile("[ \t-\r]+")
 # How byte-level vocabularies split text when their file names no pattern.
 BYTE_LEVEL_SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -55,9 +58,47 @@ class PieceEncoder:
         self.lower = '"Lowercase"' in json.dumps(made["normalizer"])
         self.letters = _byte_letters()
         self.known: dict[str, list[int]] = {}
+        suffix = made["model"]["end_of_word_suffix"]
+        self.merger = self._merger(made["model"]["vocab"], suffix) if suffix else None
+
+    def _merger(self, vocabulary: dict[str, int], suffix: str):
+        """Merges whole texts, for vocabularies that mark the last token of each part.
+
+        A line break after each part stands for the mark.  Ids rise in the order of merges,
+        and every token of such a vocabulary is what its own text merges to, so merging any
+        neighbours that make a token, lowest id first, gives the library's ids.
+        """
+        import tiktoken
+
+        byte_of = {letter: bytes([byte]) for byte, letter in self.letters.items()}
+        ranks = {
+            b"".join(map(byte_of.get, token.removesuffix(suffix))) + b"\n" * token.endswith(suffix): number
+            for token, number in vocabulary.items()
+            if token not in self.special
+        }
+        return tiktoken.Encoding("parts", pat_str=r"[^\n]*\n", mergeable_ranks=ranks, special_tokens={})
+
+    def _plain(self, text: str, pattern: re.Pattern = PLAIN) -> bool:
+        return pattern.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def text_ids(self, text: str) -> np.ndarray:
+        """The ids of a whole text by a vocabulary with marked last tokens, which drop white space.
+
+        Only words with other than plain letters go through the library.
+        """
+        if self._plain(text, PLAIN_TEXT):
+            parts = self.parts(text.lower() if self.lower else text)
+            return self.merger.encode_to_numpy("\n".join([*parts, ""]), disallowed_special=())
+        found = []
+        for plain, words in groupby(ASCII_SPACE.split(text), self._plain):
+            if plain:
+                found.append(self.text_ids(" ".join(words)))
+            else:
+                found += [self.ids(word) for word in words if word]
+        return np.concatenate([np.array(ids, "<u4") for ids in [[], *found]])
 
     def ids(self, piece: str) -> list[int]:
-        if not PLAIN.fullmatch(piece) or any(s in piece for s in self.special):
+        if not self._plain(piece):
             return self.library.encode(piece, None, False, False).ids
         found: list[int] = []
         for part in self.parts(piece.lower() if self.lower else piece):

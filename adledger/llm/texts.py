@@ -50,7 +50,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
         for batch in batches:
-            for part in _slices(batch, text):
+            for part in slices(batch, text):
                 texts = [t or b"" for t in part.column(text).cast(pa.binary()).to_pylist()]
                 made = zip(*measure(texts, part.column(0).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
@@ -64,7 +64,7 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of ``batch`` with about SLICE_BYTES of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES

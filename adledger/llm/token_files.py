@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from adledger.llm.bpe import encoder, word_ids
-from adledger.llm.texts import map_texts, vocabulary_path
+from adledger.llm.bpe import encoder
+from adledger.llm.texts import map_texts, slices, vocabulary_path
 from adledger.session import new_run_folder
 from adledger.sources.landing import read_table
 
@@ -41,14 +41,8 @@ STARTS = "part int, block int, start bigint"
 
 def _encode(path: str):
     """A function from texts to their ids as little-endian 32-bit integers."""
-    known = word_ids(path)
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        with known.having(words) as ids_of:
-            return [b"".join(map(ids_of, w)) for w in words]
-
-    return encode
+    ids = encoder(path).text_ids
+    return lambda texts: [ids(text.decode("utf-8", "replace")).astype("<u4").tobytes() for text in texts]
 
 
 def id_width(path: str) -> str:
@@ -128,18 +122,20 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                ids = np.frombuffer(encode([text.as_py() or b""])[0], "<u4")
-                frame = compress(ids.astype(width).tobytes() + end)
-                size += len(frame)
-                doc_ids.append(key.as_py())
-                counts.append(len(ids) + 1)
-                ends.append(size)
-                frames.append(frame)
-                if size >= block_bytes:
-                    yield block()
-                    number += 1
-                    doc_ids, counts, ends, frames, size = [], [], [], [], 0
+            for piece in slices(batch, 1):
+                texts = [text or b"" for text in piece.column(1).cast(pa.binary()).to_pylist()]
+                for key, packed in zip(piece.column(0).to_pylist(), encode(texts)):
+                    ids = np.frombuffer(packed, "<u4")
+                    frame = compress(ids.astype(width).tobytes() + end)
+                    size += len(frame)
+                    doc_ids.append(key)
+                    counts.append(len(ids) + 1)
+                    ends.append(size)
+                    frames.append(frame)
+                    if size >= block_bytes:
+                        yield block()
+                        number += 1
+                        doc_ids, counts, ends, frames, size = [], [], [], [], 0
         if frames:
             yield block()
 

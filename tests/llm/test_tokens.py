@@ -144,3 +144,16 @@ def test_empty_table(documents, vocabulary):
     assert subwords.sampled_pieces(none, vocabulary("piece_bpe_32k.model")).count() == 0
     paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
     assert fertility.quality_rules(none, *paths).count() == 0
+
+
+def test_whole_texts_have_the_ids_of_the_library(vocabulary):
+    """Also every token of the vocabulary must be what its own text merges to."""
+    made = PieceEncoder(vocabulary("word_bpe_49k.json"))
+    whole = {t: i for t, i in made.library.get_vocab().items() if t.endswith("</w>") and t not in made.special}
+    assert all([x.id for x in made.library.model.tokenize(t[:-4])] == [i] for t, i in whole.items())
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzeeaaoitnsrTHE'é0!-. \n"
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 250))) for _ in range(3000)]
+    texts += ["", " ", "\t", "☃x the\x00 a\u3000b", "a<|endoftext|>b the end", "x" * 3000, "é e\u0301\x1cÅ"]
+    for text in texts:
+        assert made.text_ids(text).tolist() == made.library.encode(text, add_special_tokens=False).ids
