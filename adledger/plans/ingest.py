@@ -27,6 +27,7 @@ from adledger.operators.dedup import first_valid
 from adledger.operators.quality import flag_stored, load_counts, report_from_counts
 from adledger.operators.events import processed_events
 from adledger.operators.validation import quarantine_rows, tag_lines, valid_lines
+from adledger.plans.retention import Retention
 from adledger.schema import EVENT_COLUMNS, LOAD_QUARANTINE_COLUMNS, REPORT_SCHEMA, NoValidEventsError
 from adledger.session import measured, setting
 from adledger.sources.dataset import (
@@ -68,9 +69,11 @@ class LoadRun:
     tagged: DataFrame
     winners: DataFrame
     flagged: DataFrame | None = None
+    retention: Retention | None = None
 
     def write_quarantine(self) -> None:
-        rows = quarantine_rows(self.tagged, LOAD_QUARANTINE_COLUMNS)
+        lines = self.retention.quarantinable(self.tagged) if self.retention else self.tagged
+        rows = quarantine_rows(lines, LOAD_QUARANTINE_COLUMNS)
         write_quarantine(rows, self.paths.quarantine)
 
     def stored(self, all_columns: bool = False) -> DataFrame:
@@ -136,13 +139,16 @@ _COUNTS_SCHEMA = (
 )
 
 
-def prepare_load(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> LoadRun:
+def prepare_load(
+    spark: SparkSession, lines: DataFrame, paths: LoadPaths, retention: Retention | None = None
+) -> LoadRun:
     """Tag the landed lines and define the winners; the tagged lines are cached for the load."""
     tagged = tag_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = processed_events(
-        first_valid(valid_lines(tagged)), keep=("batch_id", "line_no")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    return LoadRun(spark, paths, tagged, winners)
+    winners = processed_events(first_valid(valid_lines(tagged)), keep=("batch_id", "line_no"))
+    if retention:
+        winners = retention.insertable(winners)
+    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+    return LoadRun(spark, paths, tagged, winners, retention=retention)
 
 
 def finish_load(run: LoadRun, allow_empty: bool = False, mode: str = "append") -> dict:
@@ -182,13 +188,16 @@ def run_load(
     paths: LoadPaths,
     allow_empty: bool = False,
     mode: str = "append",
+    retention: Retention | None = None,
 ) -> dict:
     """Run one complete load of ``lines`` and return its quality report as a dict.
 
+    With a ``retention``, expired events stay out (see :mod:`adledger.plans.retention`).
+
     An empty merged dataset fails with ``No valid events to write`` unless
     ``allow_empty`` (a replay may start with files that carry no valid line).
     """
-    return finish_load(prepare_load(spark, lines, paths), allow_empty, mode)
+    return finish_load(prepare_load(spark, lines, paths, retention), allow_empty, mode)
 
 
 def ingest(spark: SparkSession, lines: DataFrame, paths: LoadPaths) -> DataFrame:

@@ -9,6 +9,8 @@ dataset there from ``stored_events``; they return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from adledger.operators import contract, dedup, merge, metrics, quality, validat
 from adledger.operators.events import processed_events
 from adledger.plans.ingest import LoadPaths, ingest, report_frame, run_load
 from adledger.plans.replay import replay_files
+from adledger.plans.retention import Retention, expire_events
 from adledger.schema import EVENT_COLUMNS, LANDED_FIELDS, QUARANTINE_COLUMNS
 from adledger.session import new_run_folder
 from adledger.sources import dataset as ds
@@ -35,6 +38,8 @@ FILTER_SOURCE = "search"
 # The month of the date-range listing, inclusive.
 RANGE_FIRST_DATE = "2025-04-01"
 RANGE_LAST_DATE = "2025-04-30"
+# The first date that the retention job keeps.
+KEEP_FROM = dt.date(2025, 4, 1)
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,6 +257,20 @@ def ingest_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, lines, paths)
 
 
+def expire_old_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything landed, expire events before a date, and load the same files again."""
+    paths = work_paths(spark, "expire_old_events", tables_dir)
+    lines = landed_field_lines(spark, tables_dir, drop_copies=False).unionByName(
+        landed_text_lines(spark, tables_dir)
+    )
+    run_load(spark, lines, paths)
+    retention = Retention(KEEP_FROM, f"{paths.dataset}-expired-ids")
+    expire_events(spark, paths.dataset, retention)
+    # The second load also replaces the quarantine by one without expired files.
+    run_load(spark, lines, paths, allow_empty=True, retention=retention)
+    return ds.read_dataset_or_empty(spark, paths.dataset)
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality report of loading every accepted parsed file."""
     paths = work_paths(spark, "quality_report", tables_dir)

@@ -201,6 +201,18 @@ def date_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name[len(prefix) :] for name in names if name.startswith(prefix))
 
 
+def move_dates_aside(spark: SparkSession, path: str, dates: list[str], tag: str) -> str:
+    """Move date folders out of the dataset into a new folder beside it, which is returned."""
+    aside = sibling(path, tag)
+    fs, target = _fs(spark, aside)
+    fs.mkdirs(target)
+    for date in dates:
+        name = f"{PARTITION_COLUMN}={date}"
+        if not fs.rename(_path(spark, f"{path.rstrip('/')}/{name}"), _path(spark, f"{aside}/{name}")):
+            raise OSError(f"could not move {name} out of {path}")
+    return aside
+
+
 def _fragmented_dates(spark: SparkSession, path: str, file_bytes: int) -> tuple[list[str], int]:
     """Dates whose folder has several files smaller than half of ``file_bytes``, and their bytes."""
     fs, root = _fs(spark, path)
