@@ -215,18 +215,6 @@ FROM stored_events GROUP BY source ORDER BY cost_sum DESC, source ASC NULLS LAST
 
 TOP_SOURCE_SQL = f"SELECT source, cost_sum::DOUBLE AS source_cost FROM ({_SOURCE_COSTS}) t"
 
-SUMMARY_METRICS_SQL = f"""WITH t AS (
-  SELECT COUNT(DISTINCT entity_id) AS te, COUNT(DISTINCT source) AS ts,
-         COALESCE(SUM(impressions), 0) AS ti, COALESCE(SUM(clicks), 0) AS tc,
-         COALESCE(ROUND(SUM(cost::VARCHAR::DECIMAL(38,18)), 2), 0)::DOUBLE AS tcost
-  FROM stored_events)
-SELECT te::BIGINT AS total_entities, ts::BIGINT AS total_sources, ti::BIGINT AS total_impressions,
-  tc::BIGINT AS total_clicks, tcost AS total_cost,
-  CASE WHEN ti = 0 THEN 0.0 ELSE tc::DOUBLE / ti::DOUBLE END AS overall_ctr,
-  CASE WHEN tc = 0 THEN 0.0 ELSE tcost / tc::DOUBLE END AS overall_cpc,
-  (SELECT source FROM ({_SOURCE_COSTS}) s) AS top_source_by_cost
-FROM t"""
-
 CONTRACT_CHECK_SQL = f"""SELECT batch_id, missing AS missing_columns,
   'Missing required columns: [' || array_to_string(list_transform(missing, lambda m: '''' || m || ''''), ', ') || ']' AS message
 FROM (

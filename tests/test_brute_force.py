@@ -3,10 +3,12 @@
 import csv
 import datetime as dt
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from adledger.operators.metrics import summary_metrics
 from adledger.plans import table_queries as tq
 from adledger.schema import LANDED_FIELDS
 
@@ -139,3 +141,20 @@ def test_measures_match_python(spark, data_root):
     for row in df.collect():
         assert row["n"] == _python_count(row["t"]), row["t"]
         assert row["c"] == _python_cost(row["t"]), row["t"]
+
+
+def test_summary_of_every_stored_event(spark, data_root):
+    """The overview equals sums taken row by row in exact decimals."""
+    path = f"{data_root}/sf0.01/stored_events.parquet"
+    names = ["entity_id", "source", "impressions", "clicks", "cost"]
+    spent, shown, clicked, entities = {}, 0, 0, set()
+    for row in pq.read_table(path, columns=names).to_pylist():
+        spent[row["source"]] = spent.get(row["source"], 0) + Decimal(repr(row["cost"]))
+        entities.add(row["entity_id"])
+        shown, clicked = shown + row["impressions"], clicked + row["clicks"]
+    cost = float(sum(spent.values()).quantize(Decimal("0.01"), ROUND_HALF_UP))
+    most = max(spent.values())
+    found = summary_metrics(spark.read.parquet(path)).first()
+    assert found[:5] == (len(entities - {None}), len(set(spent) - {None}), shown, clicked, cost)
+    assert found[5:7] == pytest.approx((clicked / shown, cost / clicked))
+    assert found[7] == min(source for source, total in spent.items() if total == most)

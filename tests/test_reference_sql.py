@@ -13,7 +13,6 @@ PAIRS = {
     "entity_metrics_by_date_range": ref.ENTITY_METRICS_APRIL_SQL,
     "top_entities": ref.TOP_ENTITIES_SQL,
     "top_source": ref.TOP_SOURCE_SQL,
-    "summary_metrics": ref.SUMMARY_METRICS_SQL,
     "contract_check": ref.CONTRACT_CHECK_SQL,
     "rejection_reasons": ref.REJECTION_REASONS_SQL,
     "rejection_reason_counts": ref.REJECTION_REASON_COUNTS_SQL,
