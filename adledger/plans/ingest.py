@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators.dedup import first_valid
@@ -38,12 +38,26 @@ from adledger.sources.dataset import (
     read_dataset_or_empty,
     replace_dataset,
 )
-from adledger.sources.sinks import write_quarantine, write_report
+from adledger.sources.sinks import add_to_quarantine, write_quarantine, write_report
 
 
 # Loads with at most this many ids look them up in the dataset's id filters; larger ones scan
 # the id column, since they would find something in nearly every file.
 FEW_IDS = 20_000
+# The scan tests a list of values by a chain as deep as the list is long, and a chain of some
+# thousand links overflows a task's stack.
+VALUES_PER_LIST = 250
+
+
+def is_among(column: Column, values: list) -> Column:
+    """Whether ``column`` is one of ``values``, as a balanced tree of short lists."""
+    tests = [
+        column.isin(values[at : at + VALUES_PER_LIST]) for at in range(0, len(values), VALUES_PER_LIST)
+    ] or [F.lit(False)]
+    while len(tests) > 1:
+        pairs = zip(tests[::2], tests[1::2])
+        tests = [a | b for a, b in pairs] + tests[len(tests) // 2 * 2 :]
+    return tests[0]
 
 
 @dataclass(frozen=True)
@@ -55,6 +69,8 @@ class LoadPaths:
     report: str
     # Where inserted events are recorded once more, for readers that follow them live.
     inserted: str | None = None
+    # Whether rejected lines join the quarantine that is there, instead of replacing it.
+    add_to_quarantine: bool = False
 
 
 @dataclass
@@ -74,7 +90,8 @@ class LoadRun:
     def write_quarantine(self) -> None:
         lines = self.retention.quarantinable(self.tagged) if self.retention else self.tagged
         rows = quarantine_rows(lines, LOAD_QUARANTINE_COLUMNS)
-        write_quarantine(rows, self.paths.quarantine)
+        write = add_to_quarantine if self.paths.add_to_quarantine else write_quarantine
+        write(rows, self.paths.quarantine)
 
     def stored(self, all_columns: bool = False) -> DataFrame:
         """The dataset as it stands now (empty before a first load)."""
@@ -99,7 +116,7 @@ class LoadRun:
         # The ids go into the scan, which passes over row groups whose filters lack them all.
         ids = [row.event_id for row in self.winners.select("event_id").collect()]
         with setting(self.spark, "spark.sql.parquet.pushdown.inFilterThreshold", FEW_IDS):
-            held = self.stored().filter(F.col("event_id").isin(ids))
+            held = self.stored().filter(is_among(F.col("event_id"), ids))
             return measured(flag_stored(self.winners, held))
 
     def counts(self) -> dict:

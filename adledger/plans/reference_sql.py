@@ -443,3 +443,68 @@ FROM typed t JOIN stored s USING (event_id)"""
 
 PARTITIONED_WRITE_SQL = f"""WITH merged AS ({INGEST_BATCH_SQL})
 SELECT event_date, COUNT(*)::BIGINT AS rows FROM merged GROUP BY event_date"""
+
+_ALL_TAGGED = _TAGGED.replace("FROM lines", "FROM all_lines")
+
+
+def _refused(lines: str) -> str:
+    return (
+        _with(lines.replace("false))) = 0", "false))) > 0"), _TAGGED)
+        + "SELECT batch_id, line_no, cost_value, 'refused' AS outcome FROM tagged"
+    )
+
+
+SPEND_RECONCILIATION_SQL = (
+    _with(_BOTH_LINES, _ALL_TAGGED, _WINNERS)
+    + f""", outcomes AS (
+  SELECT t.batch_id, t.line_no, t.cost_value, CASE
+    WHEN t.rejection_reason <> '' THEN 'rejected'
+    WHEN w.batch_id IS NULL THEN 'duplicate'
+    WHEN w.event_id IN (SELECT event_id FROM stored) THEN 'already stored'
+    ELSE 'inserted' END AS outcome
+  FROM (SELECT DISTINCT ON (batch_id, line_no) * FROM tagged) t
+  LEFT JOIN winners w ON w.batch_id = t.batch_id AND w.line_no = t.line_no
+  UNION ALL ({_refused(_FIELD_LINES)}) UNION ALL ({_refused(_TEXT_LINES)}))
+SELECT o.batch_id, o.outcome, b.exporter, COUNT(*)::BIGINT AS lines,
+  coalesce(SUM(o.cost_value::VARCHAR::DECIMAL(38,18)), 0)::DOUBLE AS cost
+FROM outcomes o JOIN batches b USING (batch_id) GROUP BY o.batch_id, o.outcome, b.exporter"""
+)
+
+_DAILY_SUMS = """SELECT event_date, entity_id, source, COUNT(*)::BIGINT AS n,
+  SUM(impressions) AS i, SUM(clicks) AS k, SUM(cost::VARCHAR::DECIMAL(38,18)) AS c"""
+
+INGEST_THEN_RESTATEMENTS_SQL = (
+    _with(_BOTH_LINES, _ALL_TAGGED, _WINNERS)
+    + f""", b AS ({_DAILY_SUMS} FROM stored GROUP BY ALL),
+f AS ({_DAILY_SUMS} FROM fresh GROUP BY ALL),
+a AS ({_DAILY_SUMS} FROM (SELECT {_EVENT_COLS} FROM stored UNION ALL SELECT {_EVENT_COLS} FROM fresh) GROUP BY ALL)
+SELECT b.event_date, b.entity_id, b.source, f.n AS events_added,
+  b.i::BIGINT AS impressions_before, a.i::BIGINT AS impressions_after,
+  b.k::BIGINT AS clicks_before, a.k::BIGINT AS clicks_after,
+  ROUND(b.c, 2)::DOUBLE AS cost_before, ROUND(a.c, 2)::DOUBLE AS cost_after,
+  CASE WHEN b.i = 0 THEN 0.0 ELSE b.k::DOUBLE / b.i::DOUBLE END AS ctr_before,
+  CASE WHEN a.i = 0 THEN 0.0 ELSE a.k::DOUBLE / a.i::DOUBLE END AS ctr_after,
+  CASE WHEN b.k = 0 THEN 0.0 ELSE b.c::DOUBLE / b.k::DOUBLE END AS cpc_before,
+  CASE WHEN a.k = 0 THEN 0.0 ELSE a.c::DOUBLE / a.k::DOUBLE END AS cpc_after
+FROM b
+JOIN f ON (b.event_date, b.entity_id, b.source) IS NOT DISTINCT FROM (f.event_date, f.entity_id, f.source)
+JOIN a ON (b.event_date, b.entity_id, b.source) IS NOT DISTINCT FROM (a.event_date, a.entity_id, a.source)"""
+)
+
+# Text files that are refused as they are, with two renamed columns read as what they mean.
+_RENAMED_LINES = _TEXT_LINES.replace("heads AS (", "landed_heads AS (").replace(
+    "accepted AS (",
+    f"""heads AS (
+  SELECT batch_id, list_transform(names, lambda n: CASE
+      WHEN n = 'event_ts' AND NOT list_contains(names, 'event_timestamp') THEN 'event_timestamp'
+      WHEN n = 'Clicks' AND NOT list_contains(names, 'clicks') THEN 'clicks' ELSE n END) AS names
+  FROM landed_heads
+  WHERE len(list_filter({_REQUIRED}, lambda c: NOT coalesce(list_contains(names, c), false))) > 0
+),
+accepted AS (""",
+)
+
+RECOVER_REFUSED_FILES_SQL = f"""WITH merged AS ({INGEST_ALL_LANDED_SQL}),
+recovered AS ({_with(_RENAMED_LINES, _TAGGED, _WINNERS)} SELECT {_EVENT_COLS} FROM typed)
+SELECT * FROM merged UNION ALL
+SELECT * FROM recovered r WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.event_id = r.event_id)"""

@@ -10,6 +10,7 @@ dataset there from ``stored_events``; they return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from adledger.functions.numbers import cost_value, count_value
 from adledger.functions.rates import safe_ratio
 from adledger.functions.timestamps import utc_date, with_event_time
-from adledger.operators import contract, dedup, merge, metrics, quality, validation
+from adledger.operators import contract, dedup, merge, metrics, quality, reconciliation, validation
 from adledger.operators.events import processed_events
+from adledger.operators.restatements import restated_figures
 from adledger.plans.ingest import LoadPaths, ingest, report_frame, run_load
 from adledger.plans.replay import replay_files
 from adledger.plans.retention import Retention, expire_events
@@ -40,6 +42,8 @@ RANGE_FIRST_DATE = "2025-04-01"
 RANGE_LAST_DATE = "2025-04-30"
 # The first date that the retention job keeps.
 KEEP_FROM = dt.date(2025, 4, 1)
+# Names that exporters have given to required columns, and what they mean.
+RENAMED_COLUMNS = {"event_ts": "event_timestamp", "Clicks": "clicks"}
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +76,11 @@ def winning_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_events(dedup.first_valid(valid), keep=("batch_id", "line_no"))
 
 
+def all_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fields = landed_field_lines(spark, tables_dir, drop_copies=False)
+    return fields.unionByName(landed_text_lines(spark, tables_dir))
+
+
 def work_paths(spark: SparkSession, job: str, with_stored: str | None) -> LoadPaths:
     run = new_run_folder(spark, job)
     paths = LoadPaths(f"{run}/events", f"{run}/quarantine", f"{run}/report")
@@ -257,6 +266,41 @@ def ingest_all_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, lines, paths)
 
 
+def ingest_then_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything landed, then list the daily figures that late events have changed."""
+    paths = work_paths(spark, "ingest_then_restatements", tables_dir)
+    paths = replace(paths, inserted=f"{paths.dataset}-inserted")
+    run_load(spark, all_landed_lines(spark, tables_dir), paths)
+    inserted = ds.read_dataset_or_empty(spark, paths.inserted, merge_schema=False)
+    return restated_figures(ds.read_dataset(spark, paths.dataset, merge_schema=False), inserted)
+
+
+def recover_refused_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything landed, then the CSV files refused only because columns were renamed."""
+    paths = work_paths(spark, "recover_refused_files", tables_dir)
+    run_load(spark, all_landed_lines(spark, tables_dir), paths)
+    recovered = text_lines(
+        read_table(spark, tables_dir, "export_lines"),
+        read_table(spark, tables_dir, "batches"),
+        RENAMED_COLUMNS,
+    )
+    return ingest(
+        spark, recovered, replace(paths, add_to_quarantine=True, report=f"{paths.report}-recovery")
+    )
+
+
+def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and spend of every landed file by what a load of everything makes of them."""
+    batches = read_table(spark, tables_dir, "batches")
+    refused = reconciliation.refused_lines(
+        read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "export_lines"), batches
+    )
+    outcomes = reconciliation.line_outcomes(
+        all_landed_lines(spark, tables_dir), refused, stored_table(spark, tables_dir)
+    )
+    return reconciliation.spend_by_outcome(outcomes, batches)
+
+
 def expire_old_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load everything landed, expire events before a date, and load the same files again."""
     paths = work_paths(spark, "expire_old_events", tables_dir)

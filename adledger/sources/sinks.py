@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.schema import LOAD_QUARANTINE_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
-from adledger.sources.dataset import remove_own, replace_file, sibling
+from adledger.sources.dataset import path_exists, remove_own, replace_file, sibling
 
 # CSV options that keep values exactly: no trimming, quotes doubled, null as an empty
 # field; an empty string is written as "" and so reads back as empty, not null.
@@ -34,6 +34,18 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
     text.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def add_to_quarantine(rows: DataFrame, path: str) -> None:
+    """Add quarantined lines to those at ``path``; a line that lies there already stays single."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        write_quarantine(rows, path)
+        return
+    line = ["batch_id", "line_no"]
+    text = rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns])
+    new = text.join(read_quarantine(spark, path).select(*line), line, "left_anti")
+    new.select(*rows.columns).write.mode("append").options(**_CSV_OPTIONS).csv(path)
+
+
 def read_quarantine(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a written quarantine back, every column as text.
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.operators.validation import exporter_quality, strict_validation, tag_lines
+from adledger.plans import ingest as load
 from adledger.plans.ingest import LoadPaths, ingest, run_load
-from adledger.schema import DataNotReadyError, NoValidEventsError
-from adledger.sources.dataset import read_dataset, replace_dataset
+from adledger.schema import EVENT_COLUMNS, EVENT_SCHEMA, DataNotReadyError, NoValidEventsError
+from adledger.session import setting
+from adledger.sources.dataset import append_events, read_dataset, replace_dataset
 from adledger.sources.sinks import read_quarantine, read_report
 from helpers import landed
 
@@ -252,3 +254,14 @@ def test_exporters_are_scored_over_all_their_files(spark):
         ("q", 2, 1, 2, 0, 1, 0.0, 0.5),
         ("r", 1, 1, 0, 0, 0, 0.0, 0.0),
     ]
+
+
+def test_ids_looked_up_in_one_scan_do_not_exhaust_the_stack(spark, scratch):
+    rows = spark.range(30_000).selectExpr("concat('evt_', id) as event_id", "date'2025-03-01' as event_date")
+    filled = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA if f.name not in rows.columns]
+    append_events(rows.select("*", *filled).select(*EVENT_COLUMNS), f"{scratch}/events")
+    stored = read_dataset(spark, f"{scratch}/events")
+    ids = [f"evt_{3 * i}" for i in range(load.FEW_IDS)]
+    with setting(spark, "spark.sql.parquet.pushdown.inFilterThreshold", load.FEW_IDS):
+        assert stored.filter(load.is_among(F.col("event_id"), ids)).count() == 10_000
+        assert stored.filter(load.is_among(F.col("event_id"), [])).count() == 0

@@ -42,6 +42,9 @@ PAIRS = {
     "daily_entity_metrics": ref.DAILY_ENTITY_METRICS_SQL,
     "quarantine_by_file": ref.QUARANTINE_BY_FILE_SQL,
     "late_events": ref.LATE_EVENTS_SQL,
+    "spend_reconciliation": ref.SPEND_RECONCILIATION_SQL,
+    "ingest_then_restatements": ref.INGEST_THEN_RESTATEMENTS_SQL,
+    "recover_refused_files": ref.RECOVER_REFUSED_FILES_SQL,
 }
 
 
