@@ -1,9 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a share of all words.  A source that must grow takes whole copies of
-every document first; the rest of its share is a sample.  Documents are ranked by
-their random odds over their inclusion odds (Pareto order sampling), and the sample is
-the front of that order, cut where its words come nearest to what is missing.
+every document first; the rest of its share is a sample.  Longer documents are likelier
+to be in it: inclusion odds grow with the number of binary digits of a document's words,
+scaled so that the expected words are those missing.  Documents are ranked by their random
+odds over their inclusion odds (Pareto order sampling), and the sample is the front of that
+order, cut where its words come nearest to what is missing.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from adledger.sources.landing import read_table
 
 MOST_COPIES = 3
 SEED = 20
-# Steps of the random number by which a source's words are summed before its cut is
+# Steps of the rank by which a source's words are summed before its cut is
 # looked for inside one step.
 STEPS = 4096
 
@@ -62,51 +64,91 @@ def random_number(doc_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
-def pareto_rank(random: Column, inclusion: Column) -> Column:
+def length_weight(size: Column) -> Column:
+    """What a document's inclusion odds are proportional to: the binary digits of its words."""
+    return F.length(F.bin(size)).cast("double")
+
+
+def pareto_rank(random: Column, odds: Column) -> Column:
     """Random odds over inclusion odds; the lowest ranks are taken first."""
-    return random / (1 - random) * (1 - inclusion) / inclusion
+    return random / (1 - random) / odds
+
+
+def odds_scale(classes: Column, missing: Column) -> Column:
+    """The factor of the length weights that makes a sample's expected words ``missing``.
+
+    ``classes`` holds the words of a source by length weight, some 60 entries at most.  The
+    factor's logarithm is found by halving a range.
+    """
+
+    def expected(log: Column) -> Column:
+        def add(total: Column, part: Column) -> Column:
+            odds = F.exp(log) * part["weight"]
+            return total + part["words"] * odds / (1 + odds)
+
+        return F.aggregate(classes, F.lit(0.0), add)
+
+    def halve(bounds: Column, _: Column) -> Column:
+        middle = (bounds["low"] + bounds["high"]) / 2
+        few = expected(middle) < missing
+        return F.struct(
+            F.when(few, middle).otherwise(bounds["low"]).alias("low"),
+            F.when(few, bounds["high"]).otherwise(middle).alias("high"),
+        )
+
+    widest = F.struct(F.lit(-50.0).alias("low"), F.lit(50.0).alias("high"))
+    return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(50)), widest, halve)["low"])
 
 
 def sampling_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     """Per source (``of``): its words and target, whole copies for all, and the cut.
 
     A document is taken ``copies`` times, and once more if its rank is at most ``cut``.
-    ``sizes`` has doc_id, source and size (words).  A source's documents share one
-    inclusion probability, so their ranks rise with the random number; its words are
-    summed in steps of that number, and only the step with the cut is sorted.
+    ``sizes`` has doc_id, source and size (words).  A source's words are summed in steps of
+    the rank, and only the step with the cut is sorted.
     """
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     copies = F.floor(ratio + 1e-9)
+    by_length = (
+        sizes.groupBy("source", length_weight(F.col("size")).alias("weight"))
+        .agg(F.sum("size").cast("double").alias("words"))
+        .groupBy(F.col("source").alias("of"))
+        .agg(F.collect_list(F.struct("weight", "words")).alias("classes"))
+    )
+    targets = source_targets(sizes).select(
+        "*",
+        copies.alias("copies"),
+        (F.col("target") - copies * F.col("source_size")).alias("missing"),
+        (ratio > copies).alias("sampled"),
+    )
+    scale = F.when(F.col("sampled"), odds_scale(F.col("classes"), F.col("missing")))
     plan = stored(
-        source_targets(sizes).select(
-            F.col("source").alias("of"),
-            "source_size",
-            "target",
-            copies.alias("copies"),
-            F.greatest(F.lit(0.0), ratio - copies).alias("inclusion"),
-            (F.col("target") - copies * F.col("source_size")).alias("missing"),
+        targets.join(by_length, F.col("source").eqNullSafe(F.col("of"))).select(
+            "of", "source_size", "target", "copies", "missing", scale.alias("scale")
         ),
         "source-targets",
     )
-    drawn = sizes.withColumn("random", random_number(F.col("doc_id"), seed)).withColumn(
-        "step", F.floor(F.col("random") * STEPS)
+    rank = pareto_rank(random_number(F.col("doc_id"), seed), F.col("scale") * length_weight(F.col("size")))
+    drawn = (
+        sizes.join(plan.where("scale is not null"), F.col("source").eqNullSafe(F.col("of")))
+        .select("of", "size", "missing", rank.alias("rank"))
+        .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS))
     )
-    steps = drawn.groupBy("source", "step").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
+    steps = drawn.groupBy("of", "missing", "step").agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("of").orderBy("step"))
     crossed = (
         steps.withColumn("before", upto - F.col("words"))
-        .join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("inclusion") > 0) & (F.col("before") < F.col("missing")))
+        .where(F.col("before") < F.col("missing"))
         .where(F.col("before") + F.col("words") >= F.col("missing"))
-        .select("of", "before", "missing", "inclusion", F.col("step").alias("at"))
+        .select(F.col("of").alias("crossed"), "before", F.col("step").alias("at"))
     )
     inside = drawn.join(
-        crossed, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("at"))
-    ).withColumn("rank", pareto_rank(F.col("random"), F.col("inclusion")))
+        crossed, F.col("of").eqNullSafe(F.col("crossed")) & (F.col("step") == F.col("at"))
+    )
     ahead = Window.partitionBy("of").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
     off = F.abs(F.col("before") + F.sum("size").over(ahead) - F.col("missing"))
     # The cut is the rank whose words come nearest, or the start of the step.
-    start = pareto_rank(F.col("at") / STEPS, F.col("inclusion"))
+    start = F.col("at") / (STEPS - F.col("at"))
     cuts = (
         inside.withColumn("off", off)
         .groupBy(F.col("of").alias("cut_of"))
@@ -122,10 +164,10 @@ def sampling_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     return stored(joined, "sampling-plan")
 
 
-def copies_taken(doc_id: Column, plan: Column, seed: int = SEED) -> Column:
-    """How often the mix takes a document, by its source's ``plan``."""
-    rank = pareto_rank(random_number(doc_id, seed), plan["inclusion"])
-    extra = F.coalesce((plan["inclusion"] > 0) & (rank <= plan["cut"]), F.lit(False))
+def copies_taken(doc_id: Column, size: Column, plan: Column, seed: int = SEED) -> Column:
+    """How often the mix takes a document of ``size`` words, by its source's ``plan``."""
+    rank = pareto_rank(random_number(doc_id, seed), plan["scale"] * length_weight(size))
+    extra = F.coalesce(rank <= plan["cut"], F.lit(False))
     return F.least(plan["copies"] + extra.cast("int"), F.lit(MOST_COPIES)).cast("int")
 
 
@@ -135,21 +177,35 @@ def _planned(documents: DataFrame, sizes: DataFrame, name: str, seed: int) -> Da
     return documents.join(plan, documents["source"].eqNullSafe(plan[name]["of"]))
 
 
+def word_count(text: Column) -> Column:
+    """The words of a text; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
 def word_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and size in words of every row; null texts have none."""
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    return stored(documents.select("doc_id", "source", words.alias("size")), "sizes")
+    """doc_id, source and size in words of every row."""
+    sizes = documents.select("doc_id", "source", word_count(documents["text"]).alias("size"))
+    return stored(sizes, "sizes")
 
 
 def mix_plan(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """doc_id, size, source_size, target and the words taken of every document.
+    """doc_id, size, source_size, target, the words taken and ``inclusion`` of every document.
 
+    ``inclusion`` is the probability of one copy beyond those that all documents of the
+    source get; users of the mix can weigh documents by it.
     Rows that share a doc_id are drawn together.  With no words at all nothing is taken.
     """
     sizes = word_sizes(documents)
-    taken = copies_taken(F.col("doc_id"), F.col("plan"), seed) * F.col("size")
+    taken = copies_taken(F.col("doc_id"), F.col("size"), F.col("plan"), seed) * F.col("size")
+    odds = F.col("plan.scale") * length_weight(F.col("size"))
+    inclusion = F.coalesce(odds / (1 + odds), F.lit(0.0))
     return _planned(sizes, sizes, "plan", seed).select(
-        "doc_id", "size", "plan.source_size", "plan.target", taken.cast("long").alias("taken")
+        "doc_id",
+        "size",
+        "plan.source_size",
+        "plan.target",
+        taken.cast("long").alias("taken"),
+        inclusion.alias("inclusion"),
     )
 
 
@@ -157,7 +213,8 @@ def mixed(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """``documents`` with each row repeated as often as the mix takes it, perhaps never."""
     name = free_name(documents.columns, "mix")
     planned = _planned(documents, word_sizes(documents), name, seed)
-    copies = F.array_repeat(F.lit(0), copies_taken(planned["doc_id"], planned[name], seed))
+    taken = copies_taken(planned["doc_id"], word_count(planned["text"]), planned[name], seed)
+    copies = F.array_repeat(F.lit(0), taken)
     return planned.withColumn(name, F.explode(copies)).drop(name)
 
 

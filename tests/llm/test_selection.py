@@ -81,6 +81,23 @@ def test_mix_comes_near_its_targets(spark, documents):
     assert mixing.mix_plan(documents.limit(0)).count() == 0
 
 
+def test_documents_are_drawn_as_often_as_their_inclusion_says(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id as doc_id", "if(id % 20 < 10, null, 'b') as source", "cast(pow(2, id % 10) as long) as size")
+    frame = rows.selectExpr("doc_id", "source", "repeat('w ', cast(size as int)) as text")
+    for seed in (1, 2):
+        plan = mixing.mix_plan(frame, seed).toPandas()
+        for _, part in plan.groupby("target"):
+            copies = part.target.iloc[0] // part.source_size.iloc[0]
+            extra = part.taken / part["size"] - copies
+            missing = part.target.iloc[0] - copies * part.source_size.iloc[0]
+            assert set(extra) == {0, 1}
+            assert abs((part.inclusion * part["size"]).sum() - missing) < 1e-6 * missing
+            by_size = part.assign(extra=extra).groupby("size")[["extra", "inclusion"]].mean()
+            assert by_size.inclusion.is_monotonic_increasing and by_size.inclusion.nunique() == len(by_size)
+            assert (by_size.extra - by_size.inclusion).abs().max() < 0.06
+
+
 def test_patterns_match_plain_regular_expressions():
     naive = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
