@@ -2,6 +2,7 @@
 
 import pytest
 
+from adledger.functions.timestamps import with_event_time
 from adledger.operators.metrics import entity_metrics_between
 from adledger.plans import table_queries as tq
 from adledger.sources import dataset as ds
@@ -51,3 +52,15 @@ def test_overview_aggregates_the_fact_table_once(spark, data_root):
     plan = _executed(tq.summary_metrics(spark, f"{data_root}/sf0.001"))
     assert "stored_events.parquet" not in plan
     assert "ExistingRDD" in plan
+
+
+def test_winning_lines_shuffle_once(spark, data_root):
+    plan = _executed(tq.winning_lines(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning(event_id") >= 1
+    assert "hashpartitioning(batch_id" not in plan
+
+
+def test_each_part_of_a_time_is_computed_once(spark):
+    lines = spark.createDataFrame([("2025-01-01T10:00:00+02:00",)], "t string")
+    plan = with_event_time(lines, "t", "at")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp") + plan.count("maketimestamp") == 1
