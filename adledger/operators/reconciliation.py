@@ -14,7 +14,7 @@ from adledger.functions.money import cost_sum
 from adledger.functions.numbers import cost_value
 from adledger.operators.contract import missing_columns
 from adledger.operators.dedup import first_valid
-from adledger.operators.quality import flag_stored
+from adledger.operators.quality import flag_stored, stored_ids
 from adledger.operators.validation import tag_lines
 from adledger.session import written
 from adledger.sources.csv_text import file_headers, parse_lines
@@ -57,7 +57,7 @@ def line_outcomes(lines: DataFrame, refused: DataFrame, stored: DataFrame) -> Da
     landed = written(tagged.dropDuplicates(LINE), "landed-lines")
     firsts = written(first_valid(landed.filter("valid")), "first-valid-lines")
     stored_or_new = F.when(F.col("_stored"), "already stored").otherwise("inserted")
-    won = flag_stored(firsts, stored).select(*LINE, stored_or_new.alias("won"))
+    won = flag_stored(firsts, stored_ids(firsts, stored)).select(*LINE, stored_or_new.alias("won"))
     outcome = F.when(~F.col("valid"), "rejected").otherwise(F.coalesce("won", F.lit("duplicate")))
     return (
         landed.join(won, LINE, "left")

@@ -265,3 +265,19 @@ def test_ids_looked_up_in_one_scan_do_not_exhaust_the_stack(spark, scratch):
     with setting(spark, "spark.sql.parquet.pushdown.inFilterThreshold", load.FEW_IDS):
         assert stored.filter(load.is_among(F.col("event_id"), ids)).count() == 10_000
         assert stored.filter(load.is_among(F.col("event_id"), [])).count() == 0
+
+
+def test_load_caches_no_event_twice_and_no_landed_text_of_valid_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(load, "FEW_IDS", 0)
+    # Made-up events: "a" is stored first, "c" is rejected.
+    first = ("a", "e", "search", "view", "AT", "10", "1", "1.0", "2025-01-01")
+    rows = [first, ("b", *first[1:]), ("c", *first[1:5], "ten", *first[6:])]
+    paths = work_paths(scratch)
+    run_load(spark, landed(spark, [first]), paths)
+    run = load.prepare_load(spark, landed(spark, rows), paths)
+    assert [r["event_id"] for r in run.inserted_events().collect()] == ["b"]
+    assert run.known.columns == ["event_id"] and run.known.is_cached
+    assert not run.flagged.is_cached
+    texts = {r["event_id"]: (r["impressions"], r["cost"]) for r in run.tagged.collect()}
+    assert texts == {"a": (None, None), "b": (None, None), "c": ("ten", "1.0")}
+    run.release()
